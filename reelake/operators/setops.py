@@ -1,0 +1,18 @@
+"""Size-checked broadcast for joins whose small side is bounded by construction."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """`df` marked for broadcast when it has at most `max_rows` rows, else unchanged.
+
+    The check runs a bounded count (it stops after max_rows + 1 rows). Beyond the bound the
+    join falls back to a shuffle join, which adaptive execution may still turn into a
+    broadcast from runtime sizes.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
