@@ -122,3 +122,85 @@ class Lake:
     @cached_property
     def ratings(self) -> DataFrame:
         return conform_ratings(self.bronze_block_ratings, self.bronze_reviews)
+
+
+# ---------------------------------------------------------------- reference SQL
+# The bronze and silver tables over the raw line tables, as DuckDB common table expressions
+# (`{B}` stands for the stripped blank characters).
+LAKE_TABLES_SQL = r"""
+catalog_lines AS (
+  SELECT file_name, line_no, line, trim(line, {B}) AS s FROM title_lines
+),
+bronze_catalog AS (
+  SELECT trim(regexp_extract(s, '^([^,]*),', 1), {B}) AS product_id,
+         CASE WHEN regexp_full_match(trim(regexp_extract(s, '^[^,]*,([^,]*),', 1), {B}), '[0-9]+')
+              THEN TRY_CAST(trim(regexp_extract(s, '^[^,]*,([^,]*),', 1), {B}) AS INTEGER) END AS year,
+         regexp_extract(s, '(?s)^[^,]*,[^,]*,(.*)$', 1) AS title
+  FROM catalog_lines
+  WHERE s <> '' AND length(s) - length(replace(s, ',', '')) >= 2
+),
+catalog_rejects AS (
+  SELECT file_name, line_no, line, 'field_count' AS reason
+  FROM catalog_lines
+  WHERE s <> '' AND length(s) - length(replace(s, ',', '')) < 2
+),
+block_lines AS (
+  SELECT file_name, line_no, line, trim(line, {B}) AS s FROM rating_lines
+),
+block_tagged AS (
+  SELECT file_name, line_no, line, s, contains(s, ':') AS head,
+         last_value(CASE WHEN contains(s, ':') THEN trim(split_part(s, ':', 1), {B}) END IGNORE NULLS)
+           OVER (PARTITION BY file_name ORDER BY line_no
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS pid
+  FROM block_lines WHERE s <> ''
+),
+block_data AS (
+  SELECT file_name, line_no, line, pid, string_split(s, ',') AS f FROM block_tagged WHERE NOT head
+),
+bronze_block_ratings AS (
+  SELECT pid AS product_id, trim(f[1], {B}) AS customer_id, trim(f[2], {B}) AS star_rating,
+         trim(f[3], {B}) AS review_date
+  FROM block_data WHERE pid IS NOT NULL AND len(f) = 3
+),
+block_rejects AS (
+  SELECT file_name, line_no, line, CASE WHEN pid IS NULL THEN 'orphan' ELSE 'field_count' END AS reason
+  FROM block_data WHERE pid IS NULL OR len(f) <> 3
+),
+bronze_reviews AS (
+  SELECT marketplace, customer_id, review_id, product_id, product_parent, product_title, product_category,
+         star_rating, helpful_votes, total_votes, vine, verified_purchase, review_headline, review_body,
+         review_date
+  FROM review_rows
+  WHERE contains(file_name, 'Video_v1_00') OR contains(file_name, 'Video_DVD_v1_00')
+     OR contains(file_name, 'Digital_Video_Download_v1_00')
+),
+movies AS (
+  SELECT product_id, year AS year_released, title, 'Netflix' AS company FROM bronze_catalog
+  UNION ALL
+  SELECT product_id, 0 AS year_released, title, 'Amazon' AS company
+  FROM (SELECT DISTINCT product_id, regexp_replace(product_title, '(?s) \[.*$', '') AS title FROM bronze_reviews)
+),
+typed_feeds AS (
+  SELECT product_id, trim(customer_id, {B}) AS c, trim(star_rating, {B}) AS r, trim(review_date, {B}) AS d,
+         'Netflix' AS company FROM bronze_block_ratings
+  UNION ALL
+  SELECT product_id, trim(customer_id, {B}), trim(star_rating, {B}), trim(review_date, {B}), 'Amazon'
+  FROM bronze_reviews
+),
+ratings AS (
+  SELECT product_id,
+         CASE WHEN regexp_full_match(c, '[0-9]+') THEN TRY_CAST(c AS BIGINT) END AS customer_id,
+         CASE WHEN regexp_full_match(r, '[0-9]+') THEN TRY_CAST(r AS INTEGER) END AS star_rating,
+         CASE WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(d AS DATE) END AS review_date,
+         company
+  FROM typed_feeds
+)
+"""
+
+INGEST_CATALOG_CSV_SQL = "SELECT product_id, year, title FROM bronze_catalog"
+CATALOG_PARSE_REJECTS_SQL = "SELECT file_name, line_no, line, reason FROM catalog_rejects"
+INGEST_BLOCK_RATINGS_SQL = "SELECT product_id, customer_id, star_rating, review_date FROM bronze_block_ratings"
+BLOCK_PARSE_REJECTS_SQL = "SELECT file_name, line_no, line, reason FROM block_rejects"
+INGEST_REVIEW_TSV_SQL = "SELECT * FROM bronze_reviews"
+CONFORM_MOVIES_SQL = "SELECT product_id, year_released, title, company FROM movies"
+CONFORM_RATINGS_SQL = "SELECT product_id, customer_id, star_rating, review_date, company FROM ratings"

@@ -263,3 +263,148 @@ def best_on_latest_day(
     return rows.orderBy(F.desc_nulls_last("star_rating"), F.asc_nulls_first("title")).limit(k).select(
         "title", "star_rating"
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# Each question in plain SQL over two views: `cat`, the catalog rows (product_id, title,
+# year_released, company), and `j`, every rating row joined to every catalog row it belongs to
+# (company, product_id, title, customer_id, star_rating, review_date). The *_VIEWS_SQL blocks
+# define them for the lake, the literal id join and the star. Half-up rounding of n/d to 2
+# decimals is spelled out in whole numbers: (200 n + d) // (2 d) / 100.
+
+LAKE_VIEWS_SQL = """
+cat AS (SELECT product_id, year_released, title, company FROM movies),
+j AS (
+  SELECT m.company, m.product_id, m.title, r.customer_id, r.star_rating, r.review_date
+  FROM ratings r JOIN movies m ON r.product_id = m.product_id AND r.company = m.company
+)
+"""
+
+ID_JOIN_VIEWS_SQL = """
+cat AS (SELECT product_id, year_released, title, company FROM movies),
+j AS (
+  SELECT m.company, m.product_id, m.title, r.customer_id, r.star_rating, r.review_date
+  FROM ratings r JOIN movies m ON r.product_id = m.product_id
+)
+"""
+
+STAR_VIEWS_SQL = """
+cat AS (SELECT product_id, year_released, title, company FROM product_dim),
+j AS (
+  SELECT p.company, p.product_id, p.title, f.customer_id, f.star_rating, t.calendar_date AS review_date
+  FROM rating_fact f JOIN product_dim p ON f.product_surrogate_key = p.surrogate_key
+  JOIN time_dim t ON f.time_surrogate_key = t.surrogate_key
+)
+"""
+
+
+def _half_up(n: str, d: str, factor: int = 1) -> str:
+    return (
+        f"CASE WHEN ({d}) <> 0 THEN CAST((CAST({2 * factor * 100} AS HUGEINT) * ({n}) + ({d})) "
+        f"// (2 * CAST(({d}) AS HUGEINT)) AS DOUBLE) / 100 END"
+    )
+
+
+CATALOG_SIZE_SQL = "SELECT CAST(count(*) AS BIGINT) AS movie_count, company FROM cat GROUP BY company"
+
+CATALOG_OVERLAP_SQL = f"""
+SELECT shared_titles, base_titles, {_half_up("shared_titles", "base_titles", 100)} AS shared_pct
+FROM (
+  SELECT (SELECT CAST(count(*) AS BIGINT)
+          FROM (SELECT DISTINCT title FROM cat WHERE company = 'Amazon' AND title IS NOT NULL) a
+          WHERE a.title IN (SELECT title FROM cat WHERE company = 'Netflix' AND title IS NOT NULL))
+           AS shared_titles,
+         (SELECT CAST(count(DISTINCT title) AS BIGINT) FROM cat WHERE company = 'Amazon') AS base_titles
+)
+"""
+
+
+def _comparison_sql(source: str) -> str:
+    return f"""
+SELECT {_half_up("sa", "ca")} AS base_avg, {_half_up("so", "co")} AS other_avg,
+       {_half_up("sa * co", "ca * so")} AS avg_ratio
+FROM (
+  SELECT sum(star_rating) FILTER (WHERE company = 'Amazon') AS sa,
+         count(star_rating) FILTER (WHERE company = 'Amazon') AS ca,
+         sum(star_rating) FILTER (WHERE company = 'Netflix') AS so,
+         count(star_rating) FILTER (WHERE company = 'Netflix') AS co
+  FROM {source}
+)
+"""
+
+
+# The lake form counts every silver rating; the star form only ratings that joined the catalog.
+RATING_COMPARISON_SQL = _comparison_sql("ratings")
+STAR_RATING_COMPARISON_SQL = _comparison_sql("j")
+
+PEAK_RELEASE_YEAR_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS movie_count, year_released FROM cat WHERE company = 'Netflix'
+GROUP BY year_released ORDER BY movie_count DESC, year_released ASC NULLS FIRST LIMIT 1
+"""
+
+RELEASE_YEAR_HISTOGRAM_SQL = """
+SELECT year_released, CAST(count(*) AS BIGINT) AS movie_count FROM cat WHERE company = 'Netflix'
+GROUP BY year_released
+"""
+
+
+def _exclusive_sql(base: str, other: str, ignore_null: bool = False) -> str:
+    extra = " AND title IS NOT NULL" if ignore_null else ""
+    return f"""
+SELECT DISTINCT title, star_rating FROM j
+WHERE company = '{base}' AND title IS NOT NULL AND star_rating >= 4
+  AND title NOT IN (SELECT title FROM cat WHERE company = '{other}'{extra})
+ORDER BY star_rating DESC, title ASC
+"""
+
+
+NETFLIX_EXCLUSIVE_WELL_RATED_SQL = _exclusive_sql("Netflix", "Amazon")
+AMAZON_EXCLUSIVE_WELL_RATED_SQL = _exclusive_sql("Amazon", "Netflix")
+NETFLIX_EXCLUSIVE_IGNORE_NULL_TITLES_SQL = _exclusive_sql("Netflix", "Amazon", ignore_null=True)
+
+MOST_RATED_TITLES_SQL = """
+SELECT rating_count, title, company FROM (
+  SELECT CAST(count(*) AS BIGINT) AS rating_count, title, company,
+         row_number() OVER (PARTITION BY company ORDER BY count(*) DESC, title ASC NULLS FIRST) AS rk
+  FROM j GROUP BY company, title
+) WHERE rk <= 10
+"""
+
+TOP_REVIEWERS_SQL = """
+SELECT customer_id, rating_count, products_rated, company FROM (
+  SELECT customer_id, company, CAST(count(*) AS BIGINT) AS rating_count,
+         CAST(count(DISTINCT product_id) AS BIGINT) AS products_rated,
+         row_number() OVER (PARTITION BY company ORDER BY count(*) DESC, customer_id ASC NULLS FIRST) AS rk
+  FROM j GROUP BY company, customer_id
+) WHERE rk <= 5
+"""
+
+
+def _latest_sql(company: str) -> str:
+    return f"""
+SELECT CAST(count(DISTINCT product_id) AS BIGINT) AS products_rated
+FROM j WHERE company = '{company}'
+  AND review_date = (SELECT max(review_date) FROM j WHERE company = '{company}')
+"""
+
+
+def _best_sql(company: str) -> str:
+    return f"""
+SELECT title, star_rating FROM j
+WHERE company = '{company}' AND review_date = (SELECT max(review_date) FROM j WHERE company = '{company}')
+ORDER BY star_rating DESC NULLS LAST, title ASC NULLS FIRST LIMIT 10
+"""
+
+
+AMAZON_RATED_ON_LATEST_DAY_SQL = _latest_sql("Amazon")
+NETFLIX_RATED_ON_LATEST_DAY_SQL = _latest_sql("Netflix")
+AMAZON_BEST_ON_LATEST_DAY_SQL = _best_sql("Amazon")
+NETFLIX_BEST_ON_LATEST_DAY_SQL = _best_sql("Netflix")
+
+LATEST_DAY_ACTIVITY_SQL = """
+SELECT j.company, d.latest_date, CAST(count(DISTINCT j.product_id) AS BIGINT) AS products_rated,
+       CAST(count(*) AS BIGINT) AS rating_rows
+FROM (SELECT company, max(review_date) AS latest_date FROM j GROUP BY company) d
+JOIN j ON j.company = d.company AND j.review_date = d.latest_date
+GROUP BY j.company, d.latest_date
+"""

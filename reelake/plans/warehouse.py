@@ -198,3 +198,94 @@ def fact_load_reconciliation(ratings: DataFrame, product_dim: DataFrame, time_di
         F.count_if(F.col("_p").isNull()).alias("no_product"),
         F.count_if(F.col("_p").isNotNull() & F.col("_d").isNull()).alias("no_date"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# The star tables over the lake tables and the stored snapshots, as DuckDB common table
+# expressions. Keys of inserted products are open in the upsert; here they are numbered in
+# natural-key order above the stored maximum.
+STAR_TABLES_SQL = r"""
+calendar AS (
+  SELECT CAST(d AS DATE) AS calendar_date
+  FROM generate_series(TIMESTAMP '1995-01-01', TIMESTAMP '2015-12-31', INTERVAL 1 DAY) t(d)
+),
+time_dim AS (
+  SELECT surrogate_key, calendar_date, month, year, day_of_month, day_of_week, quarter, day_abbr, day_name,
+         month_abbr, month_name, half_year
+  FROM time_dim_snapshot
+  UNION ALL
+  SELECT CAST(year(calendar_date) * 10000 + month(calendar_date) * 100 + day(calendar_date) AS BIGINT),
+         calendar_date, CAST(month(calendar_date) AS INTEGER), CAST(year(calendar_date) AS INTEGER),
+         CAST(day(calendar_date) AS INTEGER), CAST(dayofweek(calendar_date) + 1 AS INTEGER),
+         CAST(quarter(calendar_date) AS INTEGER), strftime(calendar_date, '%a'), strftime(calendar_date, '%A'),
+         strftime(calendar_date, '%b'), strftime(calendar_date, '%B'),
+         CAST(CASE WHEN month(calendar_date) <= 6 THEN 1 ELSE 2 END AS INTEGER)
+  FROM calendar WHERE calendar_date NOT IN (SELECT calendar_date FROM time_dim_snapshot)
+),
+incoming AS (
+  SELECT product_id, company, year_released, title FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_id, company
+                                 ORDER BY title ASC NULLS LAST, year_released ASC NULLS LAST) AS rn
+    FROM movies
+  ) WHERE rn = 1
+),
+product_diff AS (
+  SELECT i.product_id, i.company,
+         CASE WHEN count(s.surrogate_key) = 0 THEN 'insert'
+              WHEN count(*) FILTER (WHERE s.surrogate_key IS NOT NULL
+                                      AND (s.title IS DISTINCT FROM i.title
+                                           OR s.year_released IS DISTINCT FROM i.year_released)) > 0
+              THEN 'update' ELSE 'unchanged' END AS action,
+         min(s.surrogate_key) AS surrogate_key, i.year_released, i.title
+  FROM incoming i LEFT JOIN product_dim_snapshot s
+    ON s.product_id IS NOT DISTINCT FROM i.product_id AND s.company IS NOT DISTINCT FROM i.company
+  GROUP BY i.product_id, i.company, i.year_released, i.title
+),
+product_dim AS (
+  SELECT s.surrogate_key, s.product_id,
+         CASE WHEN u.company IS NOT NULL THEN u.year_released ELSE s.year_released END AS year_released,
+         CASE WHEN u.company IS NOT NULL THEN u.title ELSE s.title END AS title, s.company
+  FROM product_dim_snapshot s
+  LEFT JOIN (SELECT * FROM product_diff WHERE action = 'update') u
+    ON s.product_id IS NOT DISTINCT FROM u.product_id AND s.company IS NOT DISTINCT FROM u.company
+  UNION ALL
+  SELECT (SELECT max(surrogate_key) FROM product_dim_snapshot)
+           + row_number() OVER (ORDER BY company, product_id),
+         product_id, year_released, title, company
+  FROM product_diff WHERE action = 'insert'
+),
+rating_fact AS (
+  SELECT p.surrogate_key AS product_surrogate_key, t.surrogate_key AS time_surrogate_key,
+         r.customer_id, r.star_rating
+  FROM ratings r JOIN product_dim p ON r.product_id = p.product_id AND r.company = p.company
+  JOIN time_dim t ON r.review_date = t.calendar_date
+)
+"""
+
+LOAD_TIME_DIMENSION_SQL = "SELECT * FROM time_dim"
+DIFF_PRODUCT_DIMENSION_SQL = (
+    "SELECT product_id, company, action, CAST(surrogate_key AS BIGINT) AS surrogate_key, year_released, title "
+    "FROM product_diff"
+)
+
+RATING_FACT_UNMATCHED_SQL = """
+SELECT r.product_id, r.customer_id, r.star_rating, r.review_date, r.company,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM product_dim p WHERE p.product_id = r.product_id AND p.company = r.company)
+            THEN 'no_product' ELSE 'no_date' END AS reason
+FROM ratings r
+WHERE NOT EXISTS (SELECT 1 FROM product_dim p WHERE p.product_id = r.product_id AND p.company = r.company)
+   OR NOT EXISTS (SELECT 1 FROM time_dim t WHERE t.calendar_date = r.review_date)
+"""
+
+FACT_LOAD_RECONCILIATION_SQL = """
+SELECT company, CAST(count(*) AS BIGINT) AS input_rows,
+       CAST(count(*) FILTER (WHERE has_p AND has_d) AS BIGINT) AS loaded_rows,
+       CAST(count(*) FILTER (WHERE NOT has_p) AS BIGINT) AS no_product,
+       CAST(count(*) FILTER (WHERE has_p AND NOT has_d) AS BIGINT) AS no_date
+FROM (
+  SELECT r.company,
+         EXISTS (SELECT 1 FROM product_dim p WHERE p.product_id = r.product_id AND p.company = r.company) AS has_p,
+         EXISTS (SELECT 1 FROM time_dim t WHERE t.calendar_date = r.review_date) AS has_d
+  FROM ratings r
+) GROUP BY company
+"""
