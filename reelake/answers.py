@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelake.plans import questions as q
+from reelake.plans import reports as r
 from reelake.plans import warehouse as wh
 from reelake.plans.lake import AMAZON, NETFLIX, Lake
 from reelake.plans.star import Star
@@ -230,3 +231,84 @@ def star_amazon_best_on_latest_day(spark: SparkSession, folder: str) -> DataFram
 def star_netflix_best_on_latest_day(spark: SparkSession, folder: str) -> DataFrame:
     star = Star.read(spark, folder)
     return q.best_on_latest_day(star.catalog, star.ratings, q.STAR_KEY, NETFLIX, 10)
+
+
+# ---------------------------------------------------------------- reports
+
+
+def release_year_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return q.release_year_histogram(Lake.read(spark, folder).movies, NETFLIX)
+
+
+def ambiguous_amazon_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return r.ambiguous_amazon_ids(Lake.read(spark, folder).movies, AMAZON)
+
+
+def colliding_product_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return r.colliding_product_ids(Lake.read(spark, folder).movies)
+
+
+def unrated_catalog_products(spark: SparkSession, folder: str) -> DataFrame:
+    lake = Lake.read(spark, folder)
+    return r.unrated_catalog_products(lake.movies, lake.ratings)
+
+
+def duplicate_ratings_report(spark: SparkSession, folder: str) -> DataFrame:
+    return r.duplicate_ratings_report(Lake.read(spark, folder).ratings)
+
+
+def rating_parse_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return r.rating_parse_quality(Lake.read(spark, folder).ratings)
+
+
+def product_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return r.product_rating_summary(Lake.read(spark, folder).ratings)
+
+
+def rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return r.rating_distribution(Lake.read(spark, folder).ratings)
+
+
+def daily_rating_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return r.daily_rating_counts(Lake.read(spark, folder).ratings)
+
+
+def customer_activity_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return r.customer_activity_distribution(Lake.read(spark, folder).ratings)
+
+
+def shared_title_rating_gap(spark: SparkSession, folder: str) -> DataFrame:
+    lake = Lake.read(spark, folder)
+    return r.shared_title_rating_gap(lake.movies, lake.ratings)
+
+
+def monthly_rating_volume(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star.read(spark, folder)
+    return r.monthly_rating_volume(s.rating_fact, s.product_dim, s.time_dim)
+
+
+def ratings_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star.read(spark, folder)
+    return r.ratings_by_weekday(s.rating_fact, s.product_dim, s.time_dim)
+
+
+def quarterly_average_rating(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star.read(spark, folder)
+    return r.quarterly_average_rating(s.rating_fact, s.product_dim, s.time_dim)
+
+
+def top_titles_per_review_year(spark: SparkSession, folder: str) -> DataFrame:
+    s = Star.read(spark, folder)
+    return r.top_titles_per_review_year(s.rating_fact, s.product_dim, s.time_dim, 5)
+
+
+def approx_distinct_reviewers(spark: SparkSession, folder: str) -> DataFrame:
+    return r.approx_distinct_reviewers(Lake.read(spark, folder).ratings)
+
+
+def approx_rating_date_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return r.approx_rating_date_quantiles(Lake.read(spark, folder).ratings)
+
+
+def approx_heavy_products(spark: SparkSession, folder: str) -> DataFrame:
+    return r.approx_heavy_products(Lake.read(spark, folder).ratings)
