@@ -39,6 +39,12 @@ def _cols(*groups: Sequence[str]) -> list[str]:
     return out
 
 
+def _of_company(ratings: DataFrame, key: Sequence[str], company: str) -> DataFrame:
+    """Ratings that can join `company`'s catalog rows: when the key holds the company, filter
+    on it up front so other providers' feeds are never read."""
+    return ratings.where(F.col("company") == company) if "company" in key else ratings
+
+
 def catalog_multiplicity(catalog: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per (key, product_id, company) with m = number of catalog rows carrying it."""
     return catalog.groupBy(*_cols(key, ["product_id", "company"])).agg(F.count(F.lit(1)).alias("m"))
@@ -178,7 +184,8 @@ def exclusive_well_rated(
     title ascending; no limit.
     """
     excl = exclusive_titles(catalog, base, other, ignore_null_titles).select(*key, "title")
-    good = ratings.where(F.col("star_rating") >= min_rating).select(*key, "star_rating").distinct()
+    good = _of_company(ratings, key, base).where(F.col("star_rating") >= min_rating)
+    good = good.select(*key, "star_rating").distinct()
     pairs = excl.join(good, list(key)).select("title", "star_rating").distinct()
     return pairs.orderBy(F.desc("star_rating"), F.asc("title"))
 
@@ -237,7 +244,7 @@ def latest_day_activity(catalog: DataFrame, ratings: DataFrame, key: Sequence[st
 
 def rated_on_latest_day(catalog: DataFrame, ratings: DataFrame, key: Sequence[str], company: str) -> DataFrame:
     """Distinct products of `company` rated on its latest rating date; 0 when it has none."""
-    one = latest_day_activity(catalog.where(F.col("company") == company), ratings, key)
+    one = latest_day_activity(catalog.where(F.col("company") == company), _of_company(ratings, key, company), key)
     return one.agg(F.coalesce(F.max("products_rated"), F.lit(0)).cast("bigint").alias("products_rated"))
 
 
@@ -250,6 +257,7 @@ def best_on_latest_day(
     Ratings are first counted per (key, date, rating); the top groups are then expanded back
     to individual rows, so the answer equals sorting every joined rating row.
     """
+    ratings = _of_company(ratings, key, company)
     per = ratings.where(F.col("review_date").isNotNull()).groupBy(*_cols(key, ["review_date", "star_rating"])).agg(
         F.count(F.lit(1)).alias("cnt")
     )

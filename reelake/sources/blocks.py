@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelake.functions.text import strip_blanks
 
-DEFAULT_CHUNK_LINES = 1 << 18
+DEFAULT_CHUNK_LINES = 1 << 20
 
 
 def tag_block_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
@@ -39,12 +39,15 @@ def tag_block_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) ->
     in_chunk = Window.partitionBy("file_name", "_chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     local = x.withColumn("_local", F.last("_id", ignorenulls=True).over(in_chunk))
 
-    last_of_chunk = x.groupBy("file_name", "_chunk").agg(
-        F.max(F.when(F.col("_head"), F.struct("line_no", "_id"))).alias("_last")
-    )
+    # Per chunk, the line number of its last header: a long-valued hash aggregation, combined
+    # map-side, so only one small row per (file, chunk) is shuffled. The header ids are then
+    # looked up among the header lines alone, and carried forward over later chunks.
+    last_head = x.groupBy("file_name", "_chunk").agg(F.max(F.when(F.col("_head"), F.col("line_no"))).alias("_hl"))
+    heads = x.where(F.col("_head")).select("file_name", F.col("line_no").alias("_hl"), F.col("_id").alias("_last"))
+    summary = last_head.join(heads, ["file_name", "_hl"], "left")
     earlier = Window.partitionBy("file_name").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = last_of_chunk.select(
-        "file_name", "_chunk", F.last(F.col("_last._id"), ignorenulls=True).over(earlier).alias("_carried")
+    carried = summary.select(
+        "file_name", "_chunk", F.last("_last", ignorenulls=True).over(earlier).alias("_carried")
     )
 
     tagged = local.where(~F.col("_head")).join(carried, ["file_name", "_chunk"], "left")
