@@ -10,126 +10,152 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelake.session import scratch_path
+
 from reelake.plans import questions as q
 from reelake.plans import reports as r
 from reelake.plans import warehouse as wh
 from reelake.plans.lake import AMAZON, NETFLIX, Lake
 from reelake.plans.star import Star
 
+_SESSIONS: dict[tuple[str, str], Star] = {}
+
+
+def session_star(spark: SparkSession, folder: str) -> Star:
+    """The lake and star over `folder`, built once per Spark application and reused.
+
+    When the session names a checkpoint folder, silver and star tables are written there on
+    first use (under a fresh subfolder) and read back by every later question; otherwise
+    they stay lazy plans over the raw tables.
+    """
+    key = (spark.sparkContext.applicationId, folder)
+    star = _SESSIONS.get(key)
+    if star is None:
+        root = scratch_path(spark, "tables") if spark.sparkContext.getCheckpointDir() else None
+        star = Star.read(spark, folder, materialize_root=root)
+        _SESSIONS[key] = star
+    return star
+
+
+def session_lake(spark: SparkSession, folder: str) -> Lake:
+    """The lake part of `session_star`."""
+    return session_star(spark, folder).lake
+
+
 # ---------------------------------------------------------------- bronze and silver
 
 
 def ingest_catalog_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze catalog (product_id, year, title) from the catalog CSV lines."""
-    return Lake.read(spark, folder).bronze_catalog
+    return session_lake(spark, folder).bronze_catalog
 
 
 def catalog_parse_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog CSV lines without an id, a year and a title field."""
-    return Lake.read(spark, folder).catalog_rejects
+    return session_lake(spark, folder).catalog_rejects
 
 
 def ingest_review_tsv(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze reviews: rows of the three video categories, all 15 columns as text."""
-    return Lake.read(spark, folder).bronze_reviews
+    return session_lake(spark, folder).bronze_reviews
 
 
 def ingest_block_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze block ratings: each data line with the product id of its header."""
-    return Lake.read(spark, folder).bronze_block_ratings
+    return session_lake(spark, folder).bronze_block_ratings
 
 
 def block_parse_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Block-file lines that cannot become ratings: orphans and wrong field counts."""
-    return Lake.read(spark, folder).block_rejects
+    return session_lake(spark, folder).block_rejects
 
 
 def conform_movies(spark: SparkSession, folder: str) -> DataFrame:
     """Silver catalog of both providers."""
-    return Lake.read(spark, folder).movies
+    return session_lake(spark, folder).movies
 
 
 def conform_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Silver ratings of both providers, typed."""
-    return Lake.read(spark, folder).ratings
+    return session_lake(spark, folder).ratings
 
 
 # ---------------------------------------------------------------- lake questions
 
 
 def catalog_size(spark: SparkSession, folder: str) -> DataFrame:
-    return q.catalog_size(Lake.read(spark, folder).movies)
+    return q.catalog_size(session_lake(spark, folder).movies)
 
 
 def catalog_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    return q.catalog_overlap(Lake.read(spark, folder).movies, AMAZON, NETFLIX)
+    return q.catalog_overlap(session_lake(spark, folder).movies, AMAZON, NETFLIX)
 
 
 def rating_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    return q.rating_comparison(Lake.read(spark, folder).ratings, AMAZON, NETFLIX)
+    return q.rating_comparison(session_lake(spark, folder).ratings, AMAZON, NETFLIX)
 
 
 def peak_release_year(spark: SparkSession, folder: str) -> DataFrame:
-    return q.peak_release_year(Lake.read(spark, folder).movies, NETFLIX)
+    return q.peak_release_year(session_lake(spark, folder).movies, NETFLIX)
 
 
 def netflix_exclusive_well_rated(spark: SparkSession, folder: str) -> DataFrame:
-    lake = Lake.read(spark, folder)
+    lake = session_lake(spark, folder)
     return q.exclusive_well_rated(lake.movies, lake.ratings, q.LAKE_KEY, NETFLIX, AMAZON)
 
 
 def amazon_exclusive_well_rated(spark: SparkSession, folder: str) -> DataFrame:
-    lake = Lake.read(spark, folder)
+    lake = session_lake(spark, folder)
     return q.exclusive_well_rated(lake.movies, lake.ratings, q.LAKE_KEY, AMAZON, NETFLIX)
 
 
 def netflix_exclusive_ignore_null_titles(spark: SparkSession, folder: str) -> DataFrame:
-    lake = Lake.read(spark, folder)
+    lake = session_lake(spark, folder)
     return q.exclusive_well_rated(lake.movies, lake.ratings, q.LAKE_KEY, NETFLIX, AMAZON, ignore_null_titles=True)
 
 
 def most_rated_titles(spark: SparkSession, folder: str) -> DataFrame:
-    lake = Lake.read(spark, folder)
+    lake = session_lake(spark, folder)
     return q.most_rated_titles(lake.movies, lake.ratings, q.LAKE_KEY, 10)
 
 
 def most_rated_titles_id_join(spark: SparkSession, folder: str) -> DataFrame:
-    lake = Lake.read(spark, folder)
+    lake = session_lake(spark, folder)
     return q.most_rated_titles(lake.movies, lake.ratings, q.ID_KEY, 10)
 
 
 def top_reviewers(spark: SparkSession, folder: str) -> DataFrame:
-    lake = Lake.read(spark, folder)
+    lake = session_lake(spark, folder)
     return q.top_reviewers(lake.movies, lake.ratings, q.LAKE_KEY, 5)
 
 
 def amazon_rated_on_latest_day(spark: SparkSession, folder: str) -> DataFrame:
-    lake = Lake.read(spark, folder)
+    lake = session_lake(spark, folder)
     return q.rated_on_latest_day(lake.movies, lake.ratings, q.LAKE_KEY, AMAZON)
 
 
 def netflix_rated_on_latest_day(spark: SparkSession, folder: str) -> DataFrame:
-    lake = Lake.read(spark, folder)
+    lake = session_lake(spark, folder)
     return q.rated_on_latest_day(lake.movies, lake.ratings, q.LAKE_KEY, NETFLIX)
 
 
 def netflix_rated_on_latest_day_id_join(spark: SparkSession, folder: str) -> DataFrame:
-    lake = Lake.read(spark, folder)
+    lake = session_lake(spark, folder)
     return q.rated_on_latest_day(lake.movies, lake.ratings, q.ID_KEY, NETFLIX)
 
 
 def amazon_best_on_latest_day(spark: SparkSession, folder: str) -> DataFrame:
-    lake = Lake.read(spark, folder)
+    lake = session_lake(spark, folder)
     return q.best_on_latest_day(lake.movies, lake.ratings, q.LAKE_KEY, AMAZON, 10)
 
 
 def netflix_best_on_latest_day(spark: SparkSession, folder: str) -> DataFrame:
-    lake = Lake.read(spark, folder)
+    lake = session_lake(spark, folder)
     return q.best_on_latest_day(lake.movies, lake.ratings, q.LAKE_KEY, NETFLIX, 10)
 
 
 def latest_day_activity(spark: SparkSession, folder: str) -> DataFrame:
-    lake = Lake.read(spark, folder)
+    lake = session_lake(spark, folder)
     return q.latest_day_activity(lake.movies, lake.ratings, q.LAKE_KEY)
 
 
@@ -137,39 +163,39 @@ def latest_day_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def diff_product_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    star = Star.read(spark, folder)
+    star = session_star(spark, folder)
     return wh.diff_product_dimension(wh.incoming_products(star.lake.movies), star.product_snapshot)
 
 
 def upsert_product_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    return Star.read(spark, folder).product_dim
+    return session_star(spark, folder).product_dim
 
 
 def capped_product_load(spark: SparkSession, folder: str) -> DataFrame:
-    star = Star.read(spark, folder)
+    star = session_star(spark, folder)
     return wh.capped_product_load(star.lake.movies, star.product_snapshot, 1000)
 
 
 def load_time_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    return Star.read(spark, folder).time_dim
+    return session_star(spark, folder).time_dim
 
 
 def load_rating_fact(spark: SparkSession, folder: str) -> DataFrame:
-    return Star.read(spark, folder).rating_fact
+    return session_star(spark, folder).rating_fact
 
 
 def capped_fact_load(spark: SparkSession, folder: str) -> DataFrame:
-    star = Star.read(spark, folder)
+    star = session_star(spark, folder)
     return wh.capped_fact_load(star.lake.ratings, star.product_dim, star.time_dim, 5000)
 
 
 def rating_fact_unmatched(spark: SparkSession, folder: str) -> DataFrame:
-    star = Star.read(spark, folder)
+    star = session_star(spark, folder)
     return wh.rating_fact_unmatched(star.lake.ratings, star.product_dim, star.time_dim)
 
 
 def fact_load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    star = Star.read(spark, folder)
+    star = session_star(spark, folder)
     return wh.fact_load_reconciliation(star.lake.ratings, star.product_dim, star.time_dim)
 
 
@@ -177,59 +203,59 @@ def fact_load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def star_catalog_size(spark: SparkSession, folder: str) -> DataFrame:
-    return q.catalog_size(Star.read(spark, folder).product_dim)
+    return q.catalog_size(session_star(spark, folder).product_dim)
 
 
 def star_catalog_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    return q.catalog_overlap(Star.read(spark, folder).product_dim, AMAZON, NETFLIX)
+    return q.catalog_overlap(session_star(spark, folder).product_dim, AMAZON, NETFLIX)
 
 
 def star_rating_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    star = Star.read(spark, folder)
+    star = session_star(spark, folder)
     return q.rating_comparison_by_catalog(star.catalog, star.ratings, q.STAR_KEY, AMAZON, NETFLIX)
 
 
 def star_peak_release_year(spark: SparkSession, folder: str) -> DataFrame:
-    return q.peak_release_year(Star.read(spark, folder).product_dim, NETFLIX)
+    return q.peak_release_year(session_star(spark, folder).product_dim, NETFLIX)
 
 
 def star_netflix_exclusive_well_rated(spark: SparkSession, folder: str) -> DataFrame:
-    star = Star.read(spark, folder)
+    star = session_star(spark, folder)
     return q.exclusive_well_rated(star.catalog, star.ratings, q.STAR_KEY, NETFLIX, AMAZON)
 
 
 def star_amazon_exclusive_well_rated(spark: SparkSession, folder: str) -> DataFrame:
-    star = Star.read(spark, folder)
+    star = session_star(spark, folder)
     return q.exclusive_well_rated(star.catalog, star.ratings, q.STAR_KEY, AMAZON, NETFLIX)
 
 
 def star_most_rated_titles(spark: SparkSession, folder: str) -> DataFrame:
-    star = Star.read(spark, folder)
+    star = session_star(spark, folder)
     return q.most_rated_titles(star.catalog, star.ratings, q.STAR_KEY, 10)
 
 
 def star_top_reviewers(spark: SparkSession, folder: str) -> DataFrame:
-    star = Star.read(spark, folder)
+    star = session_star(spark, folder)
     return q.top_reviewers(star.catalog, star.ratings, q.STAR_KEY, 5)
 
 
 def star_amazon_rated_on_latest_day(spark: SparkSession, folder: str) -> DataFrame:
-    star = Star.read(spark, folder)
+    star = session_star(spark, folder)
     return q.rated_on_latest_day(star.catalog, star.ratings, q.STAR_KEY, AMAZON)
 
 
 def star_netflix_rated_on_latest_day(spark: SparkSession, folder: str) -> DataFrame:
-    star = Star.read(spark, folder)
+    star = session_star(spark, folder)
     return q.rated_on_latest_day(star.catalog, star.ratings, q.STAR_KEY, NETFLIX)
 
 
 def star_amazon_best_on_latest_day(spark: SparkSession, folder: str) -> DataFrame:
-    star = Star.read(spark, folder)
+    star = session_star(spark, folder)
     return q.best_on_latest_day(star.catalog, star.ratings, q.STAR_KEY, AMAZON, 10)
 
 
 def star_netflix_best_on_latest_day(spark: SparkSession, folder: str) -> DataFrame:
-    star = Star.read(spark, folder)
+    star = session_star(spark, folder)
     return q.best_on_latest_day(star.catalog, star.ratings, q.STAR_KEY, NETFLIX, 10)
 
 
@@ -237,78 +263,78 @@ def star_netflix_best_on_latest_day(spark: SparkSession, folder: str) -> DataFra
 
 
 def release_year_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return q.release_year_histogram(Lake.read(spark, folder).movies, NETFLIX)
+    return q.release_year_histogram(session_lake(spark, folder).movies, NETFLIX)
 
 
 def ambiguous_amazon_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return r.ambiguous_amazon_ids(Lake.read(spark, folder).movies, AMAZON)
+    return r.ambiguous_amazon_ids(session_lake(spark, folder).movies, AMAZON)
 
 
 def colliding_product_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return r.colliding_product_ids(Lake.read(spark, folder).movies)
+    return r.colliding_product_ids(session_lake(spark, folder).movies)
 
 
 def unrated_catalog_products(spark: SparkSession, folder: str) -> DataFrame:
-    lake = Lake.read(spark, folder)
+    lake = session_lake(spark, folder)
     return r.unrated_catalog_products(lake.movies, lake.ratings)
 
 
 def duplicate_ratings_report(spark: SparkSession, folder: str) -> DataFrame:
-    return r.duplicate_ratings_report(Lake.read(spark, folder).ratings)
+    return r.duplicate_ratings_report(session_lake(spark, folder).ratings)
 
 
 def rating_parse_quality(spark: SparkSession, folder: str) -> DataFrame:
-    return r.rating_parse_quality(Lake.read(spark, folder).ratings)
+    return r.rating_parse_quality(session_lake(spark, folder).ratings)
 
 
 def product_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return r.product_rating_summary(Lake.read(spark, folder).ratings)
+    return r.product_rating_summary(session_lake(spark, folder).ratings)
 
 
 def rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return r.rating_distribution(Lake.read(spark, folder).ratings)
+    return r.rating_distribution(session_lake(spark, folder).ratings)
 
 
 def daily_rating_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return r.daily_rating_counts(Lake.read(spark, folder).ratings)
+    return r.daily_rating_counts(session_lake(spark, folder).ratings)
 
 
 def customer_activity_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return r.customer_activity_distribution(Lake.read(spark, folder).ratings)
+    return r.customer_activity_distribution(session_lake(spark, folder).ratings)
 
 
 def shared_title_rating_gap(spark: SparkSession, folder: str) -> DataFrame:
-    lake = Lake.read(spark, folder)
+    lake = session_lake(spark, folder)
     return r.shared_title_rating_gap(lake.movies, lake.ratings)
 
 
 def monthly_rating_volume(spark: SparkSession, folder: str) -> DataFrame:
-    s = Star.read(spark, folder)
+    s = session_star(spark, folder)
     return r.monthly_rating_volume(s.rating_fact, s.product_dim, s.time_dim)
 
 
 def ratings_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
-    s = Star.read(spark, folder)
+    s = session_star(spark, folder)
     return r.ratings_by_weekday(s.rating_fact, s.product_dim, s.time_dim)
 
 
 def quarterly_average_rating(spark: SparkSession, folder: str) -> DataFrame:
-    s = Star.read(spark, folder)
+    s = session_star(spark, folder)
     return r.quarterly_average_rating(s.rating_fact, s.product_dim, s.time_dim)
 
 
 def top_titles_per_review_year(spark: SparkSession, folder: str) -> DataFrame:
-    s = Star.read(spark, folder)
+    s = session_star(spark, folder)
     return r.top_titles_per_review_year(s.rating_fact, s.product_dim, s.time_dim, 5)
 
 
 def approx_distinct_reviewers(spark: SparkSession, folder: str) -> DataFrame:
-    return r.approx_distinct_reviewers(Lake.read(spark, folder).ratings)
+    return r.approx_distinct_reviewers(session_lake(spark, folder).ratings)
 
 
 def approx_rating_date_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return r.approx_rating_date_quantiles(Lake.read(spark, folder).ratings)
+    return r.approx_rating_date_quantiles(session_lake(spark, folder).ratings)
 
 
 def approx_heavy_products(spark: SparkSession, folder: str) -> DataFrame:
-    return r.approx_heavy_products(Lake.read(spark, folder).ratings)
+    return r.approx_heavy_products(session_lake(spark, folder).ratings)

@@ -79,13 +79,43 @@ class RawTables:
         )
 
 
+def materialized(df: DataFrame, root: str | None, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """`df` written once as Parquet at `root/name` and read back, or `df` itself without a root.
+
+    Writing cuts the lineage (a lost executor re-reads the table rather than re-parsing raw
+    text) and lets every later query scan the table with column pruning and, for
+    partitioned tables, partition pruning.
+    """
+    if not root:
+        return df
+    path = f"{root.rstrip('/')}/{name}"
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
+    back = df.sparkSession.read.parquet(path)
+    return back.select(*df.columns)
+
+
 class Lake:
-    """Bronze and silver tables derived lazily from the raw line tables."""
+    """Bronze and silver tables derived from the raw line tables.
+
+    Bronze tables stay lazy plans over the raw tables. With `materialize_root` (a folder
+    shared by the cluster), the silver tables are written there on first use and read back,
+    as the silver job stores them; without it they stay lazy too.
+    """
 
-    def __init__(self, raw: RawTables, chunk_lines: int = DEFAULT_CHUNK_LINES, fragments=VIDEO_FRAGMENTS):
+    def __init__(
+        self,
+        raw: RawTables,
+        chunk_lines: int = DEFAULT_CHUNK_LINES,
+        fragments=VIDEO_FRAGMENTS,
+        materialize_root: str | None = None,
+    ):
         self.raw = raw
         self.chunk_lines = chunk_lines
         self.fragments = fragments
+        self.materialize_root = materialize_root
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, **kw) -> "Lake":
@@ -117,11 +147,12 @@ class Lake:
 
     @cached_property
     def movies(self) -> DataFrame:
-        return conform_movies(self.bronze_catalog, self.bronze_reviews)
+        return materialized(conform_movies(self.bronze_catalog, self.bronze_reviews), self.materialize_root, "movies")
 
     @cached_property
     def ratings(self) -> DataFrame:
-        return conform_ratings(self.bronze_block_ratings, self.bronze_reviews)
+        df = conform_ratings(self.bronze_block_ratings, self.bronze_reviews)
+        return materialized(df, self.materialize_root, "ratings", ("company",))
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -7,9 +7,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelake.plans.lake import Lake
+from reelake.operators.setops import broadcast_if_small
+from reelake.plans.lake import Lake, materialized
 from reelake.plans.warehouse import (
-    time_lookup,
+    TIME_DIM_MAX_ROWS,
     build_calendar,
     load_rating_fact,
     load_time_dimension,
@@ -18,34 +19,61 @@ from reelake.plans.warehouse import (
 
 
 class Star:
-    """Product and time dimensions loaded from the lake over stored snapshots, and the fact."""
+    """Product and time dimensions loaded from the lake over stored snapshots, and the fact.
 
-    def __init__(self, lake: Lake, product_snapshot: DataFrame, time_snapshot: DataFrame):
+    With the lake's `materialize_root`, each dimension and the fact are written once on first
+    use and read back, so dimensions are stored before the fact is loaded and every question
+    sees the same surrogate keys.
+    """
+
+    def __init__(self, lake: Lake, product_snapshot_path: str, time_snapshot_path: str):
         self.lake = lake
-        self.product_snapshot = product_snapshot
-        self.time_snapshot = time_snapshot
+        self.product_snapshot_path = product_snapshot_path
+        self.time_snapshot_path = time_snapshot_path
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, **kw) -> "Star":
         """Lake from the raw line tables plus `product_dim_snapshot` and `time_dim_snapshot`."""
         return cls(
             Lake.read(spark, folder, **kw),
-            spark.read.parquet(f"{folder}/product_dim_snapshot.parquet"),
-            spark.read.parquet(f"{folder}/time_dim_snapshot.parquet"),
+            f"{folder}/product_dim_snapshot.parquet",
+            f"{folder}/time_dim_snapshot.parquet",
         )
 
+    @property
+    def _spark(self) -> SparkSession:
+        return self.lake.raw.title_lines.sparkSession
+
+    @cached_property
+    def product_snapshot(self) -> DataFrame:
+        return self._spark.read.parquet(self.product_snapshot_path)
+
+    @cached_property
+    def time_snapshot(self) -> DataFrame:
+        return self._spark.read.parquet(self.time_snapshot_path)
+
     @cached_property
     def product_dim(self) -> DataFrame:
-        return upsert_product_dimension(self.lake.movies, self.product_snapshot)
+        df = upsert_product_dimension(self.lake.movies, self.product_snapshot)
+        return materialized(df, self.lake.materialize_root, "product_dim")
 
     @cached_property
     def time_dim(self) -> DataFrame:
-        spark = self.time_snapshot.sparkSession
-        return load_time_dimension(build_calendar(spark), self.time_snapshot)
+        df = load_time_dimension(build_calendar(self._spark), self.time_snapshot)
+        return materialized(df, self.lake.materialize_root, "time_dim")
+
+    @cached_property
+    def time_lookup(self) -> DataFrame:
+        """(time_surrogate_key, review_date) of the time dimension, broadcast when bounded."""
+        t = self.time_dim.select(
+            F.col("surrogate_key").alias("time_surrogate_key"), F.col("calendar_date").alias("review_date")
+        )
+        return broadcast_if_small(t, TIME_DIM_MAX_ROWS)
 
     @cached_property
     def rating_fact(self) -> DataFrame:
-        return load_rating_fact(self.lake.ratings, self.product_dim, self.time_dim)
+        df = load_rating_fact(self.lake.ratings, self.product_dim, self.time_dim, self.time_lookup)
+        return materialized(df, self.lake.materialize_root, "rating_fact")
 
     # Views for the questions: key column `product_key` on both sides.
 
@@ -57,7 +85,7 @@ class Star:
     def ratings(self) -> DataFrame:
         """Fact rows keyed by product_key, with the calendar date of their time key."""
         f = self.rating_fact.withColumnRenamed("product_surrogate_key", "product_key")
-        return f.join(time_lookup(self.time_dim), "time_surrogate_key")
+        return f.join(self.time_lookup, "time_surrogate_key")
 
     @cached_property
     def fact_with_dims(self) -> DataFrame:

@@ -149,11 +149,14 @@ def capped_product_load(movies: DataFrame, stored: DataFrame, n: int = 1000) ->
 
 
 def time_lookup(time_dim: DataFrame) -> DataFrame:
+    """(time_surrogate_key, review_date) pairs of the time dimension, broadcast when bounded."""
     t = time_dim.select(F.col("surrogate_key").alias("time_surrogate_key"), F.col("calendar_date").alias("review_date"))
     return broadcast_if_small(t, TIME_DIM_MAX_ROWS)
 
 
-def fact_candidates(ratings: DataFrame, product_dim: DataFrame, time_dim: DataFrame) -> DataFrame:
+def fact_candidates(
+    ratings: DataFrame, product_dim: DataFrame, time_dim: DataFrame, lookup: DataFrame | None = None
+) -> DataFrame:
     """Ratings with both surrogate keys and the product's company; unmatched ratings drop out.
 
     The time dimension is a bounded calendar and is broadcast. The product join is left to
@@ -163,13 +166,19 @@ def fact_candidates(ratings: DataFrame, product_dim: DataFrame, time_dim: DataFr
     p = product_dim.select(
         F.col("surrogate_key").alias("product_surrogate_key"), "product_id", "company"
     )
-    j = ratings.join(p, ["product_id", "company"]).join(time_lookup(time_dim), "review_date")
+    t = lookup if lookup is not None else time_lookup(time_dim)
+    j = ratings.join(p, ["product_id", "company"]).join(t, "review_date")
     return j.select("product_surrogate_key", "time_surrogate_key", "customer_id", "star_rating", "company")
 
 
-def load_rating_fact(ratings: DataFrame, product_dim: DataFrame, time_dim: DataFrame) -> DataFrame:
-    """The rating fact: (product_surrogate_key, time_surrogate_key, customer_id, star_rating)."""
-    return fact_candidates(ratings, product_dim, time_dim).select(*RATING_FACT.fieldNames())
+def load_rating_fact(
+    ratings: DataFrame, product_dim: DataFrame, time_dim: DataFrame, lookup: DataFrame | None = None
+) -> DataFrame:
+    """The rating fact: (product_surrogate_key, time_surrogate_key, customer_id, star_rating).
+
+    `lookup` is an already prepared `time_lookup(time_dim)`, to reuse its size check.
+    """
+    return fact_candidates(ratings, product_dim, time_dim, lookup).select(*RATING_FACT.fieldNames())
 
 
 def capped_fact_load(ratings: DataFrame, product_dim: DataFrame, time_dim: DataFrame, n: int = 5000) -> DataFrame:
