@@ -7,44 +7,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelake.schemas import BRONZE_REVIEWS, REVIEW_COLUMNS
-from reelake.sources.lines import name_glob
+from reelake.schemas import REVIEW_COLUMNS
+from reelake.sources.lines import read_text_lines
 
 # File-name fragments of the three video categories that belong to the lake.
 VIDEO_FRAGMENTS = ("Video_v1_00", "Video_DVD_v1_00", "Digital_Video_Download_v1_00")
 
 
+def split_review_lines(lines: DataFrame) -> DataFrame:
+    """Review rows from numbered TSV lines: line 1 of each file (the header) is dropped.
+
+    A line is split on tabs only; there is no quoting, so a leading '"' is an ordinary
+    character and later columns stay in place. Empty fields stay empty strings, fields are
+    not trimmed, and only a carriage return ending the line is removed. Missing trailing
+    fields are NULL.
+    """
+    body = F.regexp_replace(F.col("line"), "\r$", "")
+    parts = F.split(body, "\t", -1)
+    rows = lines.where(F.col("line_no") > 1)
+    return rows.select(*[F.get(parts, i).alias(c) for i, c in enumerate(REVIEW_COLUMNS)])
+
+
 def read_review_files(
     spark: SparkSession,
     paths: str | Sequence[str],
     fragments: Sequence[str] = VIDEO_FRAGMENTS,
     allow_empty: bool = False,
 ) -> DataFrame:
-    """Read review TSV files whose name holds one of `fragments`, with a declared schema.
+    """Read review TSV files whose name holds one of `fragments` as 15 text columns.
 
-    Files of other categories are never opened (a path glob filter). Quoting is off, so an
-    unclosed leading '"' in a title stays an ordinary character and later columns stay in
-    place. No inference, no trimming.
+    Files of other categories are never opened (a path glob filter). See
+    `split_review_lines` for how a line becomes a row.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    try:
-        return (
-            spark.read.schema(BRONZE_REVIEWS)
-            .option("sep", "\t")
-            .option("header", "true")
-            .option("quote", "")
-            .option("escape", "")
-            .option("mode", "PERMISSIVE")
-            .option("ignoreLeadingWhiteSpace", "false")
-            .option("ignoreTrailingWhiteSpace", "false")
-            .option("nullValue", "\u0000")
-            .option("pathGlobFilter", name_glob(fragments))
-            .csv(paths)
-        )
-    except Exception as exc:
-        if allow_empty and "PATH_NOT_FOUND" in str(exc):
-            return spark.createDataFrame([], BRONZE_REVIEWS)
-        raise
+    return split_review_lines(read_text_lines(spark, paths, fragments, allow_empty=allow_empty))
 
 
 def select_review_rows(rows: DataFrame, fragments: Sequence[str] = VIDEO_FRAGMENTS) -> DataFrame:
