@@ -91,6 +91,10 @@ def catalog_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return q.catalog_overlap(session_lake(spark, folder).movies, AMAZON, NETFLIX)
 
 
+def normalized_title_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    return q.normalized_title_overlap(session_lake(spark, folder).movies, AMAZON, NETFLIX)
+
+
 def rating_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return q.rating_comparison(session_lake(spark, folder).ratings, AMAZON, NETFLIX)
 

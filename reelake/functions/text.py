@@ -46,3 +46,16 @@ def clean_title(c: Column | str) -> Column:
     'Title[VHS]' has no blank before the bracket and stays as it is; NULL stays NULL.
     """
     return F.regexp_replace(_col(c), r"(?s) \[.*$", "")
+
+
+def normalized_title(c: Column | str) -> Column:
+    """A title for loose matching across providers: lower case, without bracketed format tags
+    ('[DVD]') or parenthesised edition notes ('(Widescreen Edition)'), blanks collapsed.
+
+    Empty results become NULL.
+    """
+    t = F.lower(_col(c))
+    t = F.regexp_replace(t, r"\[[^\]]*\]", " ")
+    t = F.regexp_replace(t, r"\([^)]*edition[^)]*\)", " ")
+    t = F.btrim(F.regexp_replace(t, "[ \t]+", " "), F.lit(" "))
+    return F.when(t != "", t)

@@ -145,6 +145,16 @@ class Lake:
     def block_rejects(self) -> DataFrame:
         return block_rejects(self.tagged_block_lines)
 
+    def register_views(self) -> None:
+        """Expose the silver tables as temporary views `movies` and `ratings`."""
+        self.movies.createOrReplaceTempView("movies")
+        self.ratings.createOrReplaceTempView("ratings")
+
+    def sql(self, text: str) -> DataFrame:
+        """Run Spark SQL over the silver tables, registered as views `movies` and `ratings`."""
+        self.register_views()
+        return self.movies.sparkSession.sql(text)
+
     @cached_property
     def movies(self) -> DataFrame:
         return materialized(conform_movies(self.bronze_catalog, self.bronze_reviews), self.materialize_root, "movies")

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelake.functions.numeric import half_up_percent, half_up_ratio
+from reelake.functions.text import normalized_title
 from reelake.operators.ranking import top_k_per_group
 from reelake.plans.lake import AMAZON, NETFLIX
 
@@ -82,6 +83,15 @@ def catalog_overlap(catalog: DataFrame, base: str = AMAZON, other: str = NETFLIX
     )
 
 
+def normalized_title_overlap(catalog: DataFrame, base: str = AMAZON, other: str = NETFLIX) -> DataFrame:
+    """`catalog_overlap` after normalizing titles on both sides (case, format tags, editions).
+
+    Shows how many shared titles the byte-exact comparison misses because one provider
+    sells a title as 'Alpha [DVD]' or 'ALPHA (Widescreen Edition)'.
+    """
+    return catalog_overlap(catalog.withColumn("title", normalized_title("title")), base, other)
+
+
 def release_year_histogram(catalog: DataFrame, company: str = NETFLIX) -> DataFrame:
     """Catalog rows per release year of one company; NULL years are one row."""
     return (
@@ -416,3 +426,14 @@ FROM (SELECT company, max(review_date) AS latest_date FROM j GROUP BY company) d
 JOIN j ON j.company = d.company AND j.review_date = d.latest_date
 GROUP BY j.company, d.latest_date
 """
+
+NORMALIZED_TITLE_OVERLAP_SQL = CATALOG_OVERLAP_SQL.replace(" cat ", " ncat ").replace(" cat\n", " ncat\n")
+NORMALIZED_TITLE_VIEW_SQL = r"""
+ncat AS (
+  SELECT product_id, company,
+         NULLIF(trim(regexp_replace(regexp_replace(regexp_replace(lower(title), '\[[^\]]*\]', ' ', 'g'),
+                                                   '\([^)]*edition[^)]*\)', ' ', 'g'),
+                                    '[ \t]+', ' ', 'g')), '') AS title
+  FROM cat
+)
+"""

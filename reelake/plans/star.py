@@ -75,6 +75,14 @@ class Star:
         df = load_rating_fact(self.lake.ratings, self.product_dim, self.time_dim, self.time_lookup)
         return materialized(df, self.lake.materialize_root, "rating_fact")
 
+    def sql(self, text: str) -> DataFrame:
+        """Run Spark SQL over views `movies`, `ratings`, `product_dim`, `time_dim` and `rating_fact`."""
+        self.lake.register_views()
+        self.product_dim.createOrReplaceTempView("product_dim")
+        self.time_dim.createOrReplaceTempView("time_dim")
+        self.rating_fact.createOrReplaceTempView("rating_fact")
+        return self._spark.sql(text)
+
     # Views for the questions: key column `product_key` on both sides.
 
     @cached_property

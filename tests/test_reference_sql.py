@@ -29,6 +29,11 @@ CASES = {
     "catalog_size": (A.catalog_size, Q.CATALOG_SIZE_SQL, LAKE_Q),
     "catalog_overlap": (A.catalog_overlap, Q.CATALOG_OVERLAP_SQL, LAKE_Q),
     "rating_comparison": (A.rating_comparison, Q.RATING_COMPARISON_SQL, LAKE_Q),
+    "normalized_title_overlap": (
+        A.normalized_title_overlap,
+        Q.NORMALIZED_TITLE_OVERLAP_SQL,
+        LAKE_Q + (Q.NORMALIZED_TITLE_VIEW_SQL,),
+    ),
     "peak_release_year": (A.peak_release_year, Q.PEAK_RELEASE_YEAR_SQL, LAKE_Q),
     "netflix_exclusive_well_rated": (A.netflix_exclusive_well_rated, Q.NETFLIX_EXCLUSIVE_WELL_RATED_SQL, LAKE_Q),
     "amazon_exclusive_well_rated": (A.amazon_exclusive_well_rated, Q.AMAZON_EXCLUSIVE_WELL_RATED_SQL, LAKE_Q),
