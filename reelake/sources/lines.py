@@ -2,18 +2,52 @@
 
 Spark's text source splits a large file across tasks and does not keep line numbers. Each
 split is read in order, so a line's position is (its split's start offset, its rank inside the
-split). Ranks come from `monotonically_increasing_id`, which is consecutive within a task; only
-a small per-split summary (start, first id, line count) is shuffled to turn ranks into line
-numbers, and the id is never used to join two independently computed branches.
+split). Ranks come from `monotonically_increasing_id`, which is consecutive within a task; a
+small per-split summary (start, first id, line count) turns ranks into line numbers, and the
+id is never used to join two independently computed branches.
+
+The summary has one row of four longs per split. Its row count is bounded from file sizes
+alone (a metadata listing, no contents read), and within the bound it is broadcast, so the
+lines themselves are never shuffled; beyond it the join falls back to a shuffle.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+# Split summaries up to this many rows (about 32 bytes each) are broadcast.
+MAX_BROADCAST_SPLITS = 4_000_000
+
+
+def _bytes(text: str) -> int:
+    """A Spark size setting ('134217728b', '64m', '1g', '4096') in bytes."""
+    m = re.fullmatch(r"\s*(\d+)\s*([kmgtp]?)b?\s*", text.lower())
+    if not m:
+        raise ValueError(f"not a size: {text!r}")
+    return int(m.group(1)) * 1024 ** " kmgtp".index(m.group(2) or " ")
+
+
+def split_bound(spark: SparkSession, paths: Sequence[str], glob: str) -> int:
+    """An upper bound on the input splits of the matching files, from their sizes only.
+
+    Splits are sized as the file scan sizes them: at most maxPartitionBytes, at least
+    openCostInBytes or the total size over the minimum partition count.
+    """
+    conf = spark.conf.get
+    max_bytes = _bytes(conf("spark.sql.files.maxPartitionBytes", "128m"))
+    open_cost = _bytes(conf("spark.sql.files.openCostInBytes", "4m"))
+    min_parts = int(conf("spark.sql.files.minPartitionNum", None) or spark.sparkContext.defaultParallelism)
+    sizes = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(paths).select("length")
+    files, total = sizes.agg(F.count(F.lit(1)), F.sum(F.col("length") + F.lit(open_cost))).first()
+    if not files:
+        return 0
+    split = max(1, min(max_bytes, max(open_cost, int(total) // max(1, min_parts))))
+    return int(sizes.agg(F.sum(F.floor(F.col("length") / F.lit(split)) + 1)).first()[0])
+
 
 def name_glob(fragments: Sequence[str]) -> str:
     """A `pathGlobFilter` keeping file names that contain any of `fragments`."""
@@ -51,7 +85,7 @@ def read_text_lines(
     name_col = F.col("_metadata.file_path") if full_path else F.col("_metadata.file_name")
     scan = raw.select(
         name_col.alias("file_name"),
-        F.col("_metadata.file_path").alias("_path"),
+        F.xxhash64(F.col("_metadata.file_path")).alias("_path"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_pos"),
         F.col("value").alias("line"),
@@ -59,7 +93,10 @@ def read_text_lines(
     splits = scan.groupBy("_path", "_split").agg(F.min("_pos").alias("_first"), F.count("*").alias("_n"))
     before = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    numbered = scan.join(splits.select("_path", "_split", "_first", "_offset"), ["_path", "_split"])
+    summary = splits.select("_path", "_split", "_first", "_offset")
+    if split_bound(spark, paths, name_glob(fragments)) <= MAX_BROADCAST_SPLITS:
+        summary = F.broadcast(summary)
+    numbered = scan.join(summary, ["_path", "_split"])
     return numbered.select(
         "file_name",
         (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("bigint").alias("line_no"),
