@@ -155,7 +155,6 @@ def rating_comparison_by_catalog(
         return F.sum(F.when(F.col("company") == c, F.col(col)))
 
     s = j.agg(of(base, "s").alias("sb"), of(base, "c").alias("cb"), of(other, "s").alias("so"), of(other, "c").alias("co"))
-    s = s.select(*(F.coalesce(F.col(c), F.lit(0)).alias(c) if c in ("cb", "co") else F.col(c) for c in ("sb", "cb", "so", "co")))
     return s.select(
         half_up_ratio(F.col("sb"), F.col("cb")).alias("base_avg"),
         half_up_ratio(F.col("so"), F.col("co")).alias("other_avg"),

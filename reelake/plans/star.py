@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelake.operators.setops import broadcast_if_small
+from reelake.operators.broadcast import broadcast_if_small
 from reelake.plans.lake import Lake, materialized
 from reelake.plans.warehouse import (
     TIME_DIM_MAX_ROWS,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelake.functions.dates import calendar_columns, yyyymmdd_key
 from reelake.operators.keys import assign_keys
 from reelake.operators.ranking import repeatable_choice
-from reelake.operators.setops import broadcast_if_small
+from reelake.operators.broadcast import broadcast_if_small
 from reelake.schemas import PRODUCT_DIM, RATING_FACT, TIME_DIM
 
 CALENDAR_START = dt.date(1995, 1, 1)
