@@ -93,7 +93,7 @@ def materialized(df: DataFrame, root: str | None, name: str, partition_by: tuple
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    back = df.sparkSession.read.parquet(path)
+    back = df.sparkSession.read.schema(df.schema).parquet(path)
     return back.select(*df.columns)
 
 
