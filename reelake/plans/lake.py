@@ -68,6 +68,25 @@ class RawTables:
     rating_lines: DataFrame
     review_rows: DataFrame
 
+    @classmethod
+    def from_files(
+        cls,
+        spark: SparkSession,
+        catalog_paths,
+        block_paths,
+        review_paths,
+        review_fragments=VIDEO_FRAGMENTS,
+    ) -> "RawTables":
+        """The same tables read from the raw files: catalog CSV, block rating text, review TSV."""
+        from reelake.sources.lines import read_text_lines
+        from reelake.sources.reviews import read_review_rows
+
+        return cls(
+            read_text_lines(spark, catalog_paths),
+            read_text_lines(spark, block_paths),
+            read_review_rows(spark, review_paths, review_fragments),
+        )
+
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "RawTables":
         """Read `<folder>/title_lines.parquet`, `rating_lines.parquet` and `review_rows.parquet`."""

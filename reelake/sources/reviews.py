@@ -14,7 +14,7 @@ from reelake.sources.lines import read_text_lines
 VIDEO_FRAGMENTS = ("Video_v1_00", "Video_DVD_v1_00", "Digital_Video_Download_v1_00")
 
 
-def split_review_lines(lines: DataFrame) -> DataFrame:
+def split_review_lines(lines: DataFrame, keep_position: bool = False) -> DataFrame:
     """Review rows from numbered TSV lines: line 1 of each file (the header) is dropped.
 
     A line is split on tabs only; there is no quoting, so a leading '"' is an ordinary
@@ -25,7 +25,8 @@ def split_review_lines(lines: DataFrame) -> DataFrame:
     body = F.regexp_replace(F.col("line"), "\r$", "")
     parts = F.split(body, "\t", -1)
     rows = lines.where(F.col("line_no") > 1)
-    return rows.select(*[F.get(parts, i).alias(c) for i, c in enumerate(REVIEW_COLUMNS)])
+    lead = ["file_name", "line_no"] if keep_position else []
+    return rows.select(*lead, *[F.get(parts, i).alias(c) for i, c in enumerate(REVIEW_COLUMNS)])
 
 
 def read_review_files(
@@ -42,6 +43,17 @@ def read_review_files(
     return split_review_lines(read_text_lines(spark, paths, fragments, allow_empty=allow_empty))
 
 
+def read_review_rows(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    fragments: Sequence[str] = VIDEO_FRAGMENTS,
+    allow_empty: bool = False,
+) -> DataFrame:
+    """Like `read_review_files`, with each row's file_name and line_no in front."""
+    lines = read_text_lines(spark, paths, fragments, allow_empty=allow_empty)
+    return split_review_lines(lines, keep_position=True)
+
+
 def select_review_rows(rows: DataFrame, fragments: Sequence[str] = VIDEO_FRAGMENTS) -> DataFrame:
     """Review rows already split into columns, kept when their file_name holds a fragment.
 
