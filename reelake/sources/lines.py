@@ -31,8 +31,8 @@ def _bytes(text: str) -> int:
     return int(m.group(1)) * 1024 ** " kmgtp".index(m.group(2) or " ")
 
 
-def split_bound(spark: SparkSession, paths: Sequence[str], glob: str) -> int:
-    """An upper bound on the input splits of the matching files, from their sizes only.
+def split_bound(spark: SparkSession, paths: Sequence[str], glob: str) -> tuple[int, int]:
+    """(matching files, an upper bound on their input splits), from file sizes only.
 
     Splits are sized as the file scan sizes them: at most maxPartitionBytes, at least
     openCostInBytes or the total size over the minimum partition count.
@@ -44,9 +44,9 @@ def split_bound(spark: SparkSession, paths: Sequence[str], glob: str) -> int:
     sizes = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(paths).select("length")
     files, total = sizes.agg(F.count(F.lit(1)), F.sum(F.col("length") + F.lit(open_cost))).first()
     if not files:
-        return 0
+        return 0, 0
     split = max(1, min(max_bytes, max(open_cost, int(total) // max(1, min_parts))))
-    return int(sizes.agg(F.sum(F.floor(F.col("length") / F.lit(split)) + 1)).first()[0])
+    return int(files), int(sizes.agg(F.sum(F.floor(F.col("length") / F.lit(split)) + 1)).first()[0])
 
 
 def name_glob(fragments: Sequence[str]) -> str:
@@ -94,7 +94,10 @@ def read_text_lines(
     before = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     summary = splits.select("_path", "_split", "_first", "_offset")
-    if split_bound(spark, paths, name_glob(fragments)) <= MAX_BROADCAST_SPLITS:
+    files, bound = split_bound(spark, paths, name_glob(fragments))
+    if files == 0 and not allow_empty:
+        raise FileNotFoundError(f"no file matches {paths} with name fragments {list(fragments)}")
+    if bound <= MAX_BROADCAST_SPLITS:
         summary = F.broadcast(summary)
     numbered = scan.join(summary, ["_path", "_split"])
     return numbered.select(

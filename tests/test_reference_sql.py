@@ -92,21 +92,8 @@ CASES = {
     "top_titles_per_review_year": (A.top_titles_per_review_year, R.TOP_TITLES_PER_REVIEW_YEAR_SQL, STAR),
 }
 
-# The tables with NULLs, repeats and repeated keys exercise the queries where those matter.
-ODD_CASES = [
-    "ingest_block_ratings",
-    "block_parse_rejects",
-    "conform_movies",
-    "conform_ratings",
-    "diff_product_dimension",
-    "netflix_exclusive_well_rated",
-    "most_rated_titles",
-    "top_reviewers",
-    "netflix_best_on_latest_day",
-    "rating_fact_unmatched",
-    "star_top_reviewers",
-    "ambiguous_amazon_ids",
-]
+# The tables with NULLs, repeats and repeated keys: every query again.
+ODD_CASES = sorted(CASES)
 
 
 def _check(spark, folder, name):

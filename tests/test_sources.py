@@ -43,6 +43,9 @@ def test_text_lines_select_files_by_fragment_and_fail_on_no_match(spark, scratch
     with pytest.raises(Exception):
         read_text_lines(spark, os.path.join(scratch, "missing_*.txt"))
     assert read_text_lines(spark, os.path.join(scratch, "missing_*.txt"), allow_empty=True).count() == 0
+    with pytest.raises(FileNotFoundError):
+        read_text_lines(spark, scratch, ["absent_fragment"])
+    assert read_text_lines(spark, scratch, ["absent_fragment"], allow_empty=True).count() == 0
 
 
 def test_catalog_title_keeps_commas_and_junk_years_become_null(spark):
