@@ -283,6 +283,10 @@ def unrated_catalog_products(spark: SparkSession, folder: str) -> DataFrame:
     return r.unrated_catalog_products(lake.movies, lake.ratings)
 
 
+def review_helpfulness_by_rating(spark: SparkSession, folder: str) -> DataFrame:
+    return r.review_helpfulness_by_rating(session_lake(spark, folder).bronze_reviews)
+
+
 def duplicate_ratings_report(spark: SparkSession, folder: str) -> DataFrame:
     return r.duplicate_ratings_report(session_lake(spark, folder).ratings)
 

@@ -51,6 +51,33 @@ def unrated_catalog_products(movies: DataFrame, ratings: DataFrame) -> DataFrame
 # ---------------------------------------------------------------- rating reports
 
 
+def review_helpfulness_by_rating(bronze_reviews: DataFrame) -> DataFrame:
+    """Per review star rating (typed as in silver, NULL one group): reviews, helpful and total
+    votes, and the helpful share of all votes in percent (NULL without votes).
+
+    Vote counts that are not all digits count as missing.
+    """
+    from reelake.functions.text import digits_to_int, digits_to_long
+
+    r = bronze_reviews.select(
+        digits_to_int("star_rating").alias("star_rating"),
+        digits_to_long("helpful_votes").alias("h"),
+        digits_to_long("total_votes").alias("t"),
+    )
+    g = r.groupBy("star_rating").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.coalesce(F.sum("h"), F.lit(0)).alias("helpful_votes"),
+        F.coalesce(F.sum("t"), F.lit(0)).alias("total_votes"),
+    )
+    return g.select(
+        "star_rating",
+        "reviews",
+        F.col("helpful_votes").cast("bigint"),
+        F.col("total_votes").cast("bigint"),
+        half_up_percent(F.col("helpful_votes"), F.col("total_votes")).alias("helpful_pct"),
+    )
+
+
 def duplicate_ratings_report(ratings: DataFrame) -> DataFrame:
     """Ratings occurring more than once as identical rows (NULL equal to NULL), with copies."""
     cols = ["product_id", "customer_id", "star_rating", "review_date", "company"]
@@ -260,6 +287,22 @@ WHERE m.product_id IS NOT NULL
 GROUP BY m.product_id, m.company
 """
 
+REVIEW_HELPFULNESS_BY_RATING_SQL = """
+SELECT star_rating, CAST(count(*) AS BIGINT) AS reviews, CAST(coalesce(sum(h), 0) AS BIGINT) AS helpful_votes,
+       CAST(coalesce(sum(t), 0) AS BIGINT) AS total_votes,
+       CASE WHEN coalesce(sum(t), 0) <> 0
+            THEN CAST((20000 * CAST(coalesce(sum(h), 0) AS HUGEINT) + sum(t)) // (2 * CAST(sum(t) AS HUGEINT)) AS DOUBLE) / 100
+       END AS helpful_pct
+FROM (
+  SELECT CASE WHEN regexp_full_match(trim(star_rating, {B}), '[0-9]+') THEN TRY_CAST(trim(star_rating, {B}) AS INTEGER) END
+           AS star_rating,
+         CASE WHEN regexp_full_match(trim(helpful_votes, {B}), '[0-9]+') THEN TRY_CAST(trim(helpful_votes, {B}) AS BIGINT) END
+           AS h,
+         CASE WHEN regexp_full_match(trim(total_votes, {B}), '[0-9]+') THEN TRY_CAST(trim(total_votes, {B}) AS BIGINT) END AS t
+  FROM bronze_reviews
+) GROUP BY star_rating
+"""
+
 DUPLICATE_RATINGS_REPORT_SQL = """
 SELECT product_id, customer_id, star_rating, review_date, company, CAST(count(*) AS BIGINT) AS copies
 FROM ratings GROUP BY ALL HAVING count(*) >= 2

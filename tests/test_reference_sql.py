@@ -80,6 +80,7 @@ CASES = {
     "colliding_product_ids": (A.colliding_product_ids, R.COLLIDING_PRODUCT_IDS_SQL, LAKE),
     "unrated_catalog_products": (A.unrated_catalog_products, R.UNRATED_CATALOG_PRODUCTS_SQL, LAKE),
     "duplicate_ratings_report": (A.duplicate_ratings_report, R.DUPLICATE_RATINGS_REPORT_SQL, LAKE),
+    "review_helpfulness_by_rating": (A.review_helpfulness_by_rating, R.REVIEW_HELPFULNESS_BY_RATING_SQL, LAKE),
     "rating_parse_quality": (A.rating_parse_quality, R.RATING_PARSE_QUALITY_SQL, LAKE),
     "product_rating_summary": (A.product_rating_summary, R.PRODUCT_RATING_SUMMARY_SQL, LAKE),
     "rating_distribution": (A.rating_distribution, R.RATING_DISTRIBUTION_SQL, LAKE),
