@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from reelake.plans.lake import conform_movies, conform_ratings
@@ -37,12 +38,16 @@ def ingest_block_ratings(
     """Flatten block rating lines into bronze ratings sorted by product id; write rejects.
 
     The sort key extends past product_id so range partitioning can split a product that owns
-    a large share of all ratings over several output files.
+    a large share of all ratings over several output files. The tagged lines are kept
+    (memory, then local disk) between the two writes so the files are parsed once.
     """
-    tagged = tag_block_lines(lines, chunk_lines)
-    ratings = block_ratings(tagged).orderBy("product_id", "customer_id", "review_date", "star_rating")
-    write_parquet(ratings, bronze_path)
-    write_parquet(block_rejects(tagged), rejects_path)
+    tagged = tag_block_lines(lines, chunk_lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ratings = block_ratings(tagged).orderBy("product_id", "customer_id", "review_date", "star_rating")
+        write_parquet(ratings, bronze_path)
+        write_parquet(block_rejects(tagged), rejects_path)
+    finally:
+        tagged.unpersist()
 
 
 def ingest_reviews(reviews: DataFrame, bronze_path: str) -> None:
