@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from reelake.sources.catalog import catalog_rejects, parse_catalog
 from reelake.sources.lines import read_text_lines
@@ -74,3 +76,37 @@ def test_review_files_no_match(spark, scratch):
     with pytest.raises(Exception):
         read_review_files(spark, os.path.join(scratch, "nothing_*.tsv"))
     assert read_review_files(spark, os.path.join(scratch, "nothing_*.tsv"), allow_empty=True).count() == 0
+
+
+def _catalog_brute_force(lines):
+    """Line-by-line reading of catalog CSV lines: the behaviour the parser must match."""
+    rows, rejects = [], []
+    for no, raw in enumerate(lines, start=1):
+        s = raw.strip(" \t\r\n")
+        if not s:
+            continue
+        if s.count(",") < 2:
+            rejects.append(("c.csv", no, raw, "field_count"))
+            continue
+        pid, year, title = s.split(",", 2)
+        year = year.strip(" \t\r\n")
+        ok = year != "" and all("0" <= ch <= "9" for ch in year) and int(year) < 2**31
+        rows.append((pid.strip(" \t\r\n"), int(year) if ok else None, title))
+    return sorted(rows, key=str), sorted(rejects)
+
+
+_catalog_line = st.one_of(
+    st.tuples(st.integers(0, 999), st.sampled_from(["2003", "NULL", "19x7", "", " 1999 "]), st.text(" ,abcÇ[]", max_size=12)).map(
+        lambda t: f"{t[0]},{t[1]},{t[2]}"
+    ),
+    st.sampled_from(["", " ", "7,2001", "8", "\t9 ,2000,Title\r", ",,"]),
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(lines=st.lists(_catalog_line, max_size=20))
+def test_property_catalog_matches_line_by_line_reading(spark, lines):
+    df = line_table(spark, {"c.csv": lines})
+    got = sorted((tuple(r) for r in parse_catalog(df).collect()), key=str)
+    rej = sorted(tuple(r) for r in catalog_rejects(df).collect())
+    assert (got, rej) == _catalog_brute_force(lines)
