@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelake.functions.numeric import half_up_percent, half_up_ratio
@@ -274,8 +274,9 @@ def best_on_latest_day(
     j = per.join(cat, list(key))
     order = [F.desc("review_date"), F.desc_nulls_last("star_rating"), F.asc_nulls_first("title")]
     head = j.orderBy(*order).limit(k)
-    latest = head.agg(F.max("review_date").alias("d"))
-    on_day = head.join(latest, head["review_date"] == latest["d"])
+    # At most k rows: the window over all of them is a single tiny partition.
+    latest = F.max("review_date").over(Window.partitionBy(F.lit(1)))
+    on_day = head.withColumn("d", latest).where(F.col("review_date") == F.col("d"))
     rows = on_day.select("title", "star_rating", F.explode(F.array_repeat(F.lit(1), F.least("cnt", F.lit(k)).cast("int"))))
     return rows.orderBy(F.desc_nulls_last("star_rating"), F.asc_nulls_first("title")).limit(k).select(
         "title", "star_rating"
