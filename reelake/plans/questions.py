@@ -6,7 +6,8 @@ needed, review_date). Ratings belong to the catalog rows with equal key:
 
 * lake: key (product_id, company) joins silver ratings to the silver catalog;
 * star: key (product_key,) joins fact rows to product dimension rows;
-* literal id join: key (product_id,) ignores the company, as the original questions did.
+* id-only join: key (product_id,) ignores the company, so an id listed by both providers
+  collects both providers' ratings.
 
 Ratings are the large side and are skewed (one product owns a tenth of them), so every
 question first reduces ratings by key with a partial (map-side) aggregation and only then
@@ -287,7 +288,7 @@ def best_on_latest_day(
 # Each question in plain SQL over two views: `cat`, the catalog rows (product_id, title,
 # year_released, company), and `j`, every rating row joined to every catalog row it belongs to
 # (company, product_id, title, customer_id, star_rating, review_date). The *_VIEWS_SQL blocks
-# define them for the lake, the literal id join and the star. Half-up rounding of n/d to 2
+# define them for the lake, the id-only join and the star. Half-up rounding of n/d to 2
 # decimals is spelled out in whole numbers: (200 n + d) // (2 d) / 100.
 
 LAKE_VIEWS_SQL = """
