@@ -101,4 +101,4 @@ class Star:
         p = self.catalog.select("product_key", "product_id", "company", "title")
         t = self.time_dim.withColumnRenamed("surrogate_key", "time_surrogate_key")
         f = self.rating_fact.withColumnRenamed("product_surrogate_key", "product_key")
-        return f.join(p, "product_key").join(F.broadcast(t), "time_surrogate_key")
+        return f.join(p, "product_key").join(broadcast_if_small(t, TIME_DIM_MAX_ROWS), "time_surrogate_key")
