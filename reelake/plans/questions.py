@@ -47,6 +47,16 @@ def _of_company(ratings: DataFrame, key: Sequence[str], company: str) -> DataFra
     return ratings.where(F.col("company") == company) if "company" in key else ratings
 
 
+def _distinct_products(key: Sequence[str]):
+    """Distinct product ids among rows that are unique per key within each output group.
+
+    After ratings reduced by key are joined to `catalog_multiplicity`, a key holding
+    product_id leaves one row per product in every group, so a plain count suffices; a
+    surrogate key can map two keys to one product id, so it needs a distinct count.
+    """
+    return F.count("product_id") if "product_id" in key else F.count_distinct("product_id")
+
+
 def catalog_multiplicity(catalog: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per (key, product_id, company) with m = number of catalog rows carrying it."""
     return catalog.groupBy(*_cols(key, ["product_id", "company"])).agg(F.count(F.lit(1)).alias("m"))
@@ -222,7 +232,7 @@ def top_reviewers(catalog: DataFrame, ratings: DataFrame, key: Sequence[str], k:
     j = per.join(catalog_multiplicity(catalog, key), list(key))
     g = j.groupBy("company", "customer_id").agg(
         F.sum(F.col("cnt") * F.col("m")).alias("rating_count"),
-        F.count_distinct("product_id").alias("products_rated"),
+        _distinct_products(key).alias("products_rated"),
     )
     top = top_k_per_group(g, ["company"], [F.desc("rating_count"), F.asc_nulls_first("customer_id")], k)
     return top.select("customer_id", F.col("rating_count").cast("bigint"), "products_rated", "company")
@@ -235,7 +245,7 @@ def daily_activity(catalog: DataFrame, ratings: DataFrame, key: Sequence[str]) -
     )
     j = per.join(catalog_multiplicity(catalog, key), list(key))
     return j.groupBy("company", "review_date").agg(
-        F.count_distinct("product_id").alias("products_rated"),
+        _distinct_products(key).alias("products_rated"),
         F.sum(F.col("cnt") * F.col("m")).alias("rating_rows"),
     )
 
