@@ -122,9 +122,10 @@ def rating_distribution(ratings: DataFrame) -> DataFrame:
 
 def daily_rating_counts(ratings: DataFrame) -> DataFrame:
     """Per company and review date (NULL one group): ratings and distinct products rated."""
-    return ratings.groupBy("company", "review_date").agg(
-        F.count(F.lit(1)).alias("rating_count"),
-        F.count_distinct("product_id").alias("products_rated"),
+    per = ratings.groupBy("company", "review_date", "product_id").agg(F.count(F.lit(1)).alias("n"))
+    return per.groupBy("company", "review_date").agg(
+        F.sum("n").cast("bigint").alias("rating_count"),
+        F.count("product_id").alias("products_rated"),
     )
 
 
@@ -199,10 +200,13 @@ def _avg(s: str = "s", k: str = "k"):
 def monthly_rating_volume(fact: DataFrame, product_dim: DataFrame, time_dim: DataFrame) -> DataFrame:
     """Fact ratings per company and calendar month: count, mean rating, distinct products."""
     r = fact_rollup(fact, product_dim, time_dim, ["year", "month"])
-    return r.groupBy("company", "year", "month").agg(
+    per = r.groupBy("company", "year", "month", "product_id").agg(
+        F.sum("n").alias("n"), F.sum("s").alias("s"), F.sum("k").alias("k")
+    )
+    return per.groupBy("company", "year", "month").agg(
         F.sum("n").cast("bigint").alias("rating_count"),
         _avg().alias("avg_rating"),
-        F.count_distinct("product_id").alias("products_rated"),
+        F.count("product_id").alias("products_rated"),
     )
 
 
