@@ -307,6 +307,10 @@ def daily_rating_counts(spark: SparkSession, folder: str) -> DataFrame:
     return r.daily_rating_counts(session_lake(spark, folder).ratings)
 
 
+def calendar_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return r.calendar_coverage(session_lake(spark, folder).ratings)
+
+
 def customer_activity_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return r.customer_activity_distribution(session_lake(spark, folder).ratings)
 

@@ -129,6 +129,18 @@ def daily_rating_counts(ratings: DataFrame) -> DataFrame:
     )
 
 
+def calendar_coverage(ratings: DataFrame) -> DataFrame:
+    """Per company: first and last rating date, days with ratings, and days between them with none."""
+    days = ratings.where(F.col("review_date").isNotNull()).groupBy("company", "review_date").agg(F.lit(1).alias("_x"))
+    g = days.groupBy("company").agg(
+        F.min("review_date").alias("first_date"),
+        F.max("review_date").alias("last_date"),
+        F.count(F.lit(1)).alias("rated_days"),
+    )
+    span = F.datediff("last_date", "first_date") + 1
+    return g.select("company", "first_date", "last_date", "rated_days", (span - F.col("rated_days")).cast("bigint").alias("missing_days"))
+
+
 def customer_activity_distribution(ratings: DataFrame) -> DataFrame:
     """How many customers of each company gave exactly k ratings, for every k that occurs."""
     per = ratings.where(F.col("customer_id").isNotNull()).groupBy("company", "customer_id").agg(
@@ -348,6 +360,14 @@ SELECT company, review_date, CAST(count(*) AS BIGINT) AS rating_count,
 FROM ratings GROUP BY company, review_date
 """
 
+CALENDAR_COVERAGE_SQL = """
+SELECT company, min(review_date) AS first_date, max(review_date) AS last_date,
+       CAST(count(DISTINCT review_date) AS BIGINT) AS rated_days,
+       CAST(date_diff('day', min(review_date), max(review_date)) + 1 - count(DISTINCT review_date) AS BIGINT)
+         AS missing_days
+FROM ratings WHERE review_date IS NOT NULL GROUP BY company
+"""
+
 CUSTOMER_ACTIVITY_DISTRIBUTION_SQL = """
 SELECT company, ratings_per_customer, CAST(count(*) AS BIGINT) AS customers FROM (
   SELECT company, customer_id, CAST(count(*) AS BIGINT) AS ratings_per_customer

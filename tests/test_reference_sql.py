@@ -86,6 +86,7 @@ CASES = {
     "rating_distribution": (A.rating_distribution, R.RATING_DISTRIBUTION_SQL, LAKE),
     "daily_rating_counts": (A.daily_rating_counts, R.DAILY_RATING_COUNTS_SQL, LAKE),
     "customer_activity_distribution": (A.customer_activity_distribution, R.CUSTOMER_ACTIVITY_DISTRIBUTION_SQL, LAKE),
+    "calendar_coverage": (A.calendar_coverage, R.CALENDAR_COVERAGE_SQL, LAKE),
     "shared_title_rating_gap": (A.shared_title_rating_gap, R.SHARED_TITLE_RATING_GAP_SQL, LAKE),
     "monthly_rating_volume": (A.monthly_rating_volume, R.MONTHLY_RATING_VOLUME_SQL, STAR),
     "ratings_by_weekday": (A.ratings_by_weekday, R.RATINGS_BY_WEEKDAY_SQL, STAR),
