@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelake.functions.text import clean_title, digits_to_int, digits_to_long, iso_date
-from reelake.sources.blocks import DEFAULT_CHUNK_LINES, block_rejects, parse_blocks, tag_block_lines
+from reelake.sources.blocks import DEFAULT_CHUNK_LINES, block_ratings, block_rejects, tag_block_lines
 from reelake.sources.catalog import catalog_rejects, parse_catalog
 from reelake.sources.reviews import VIDEO_FRAGMENTS, select_review_rows
 
@@ -158,7 +158,7 @@ class Lake:
 
     @cached_property
     def bronze_block_ratings(self) -> DataFrame:
-        return parse_blocks(self.raw.rating_lines, self.chunk_lines)
+        return block_ratings(self.tagged_block_lines)
 
     @cached_property
     def block_rejects(self) -> DataFrame:

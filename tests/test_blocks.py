@@ -33,8 +33,8 @@ def brute_force(files: dict[str, list[str]]):
     return sorted(ratings), sorted(rejects)
 
 
-def parse(spark, files, chunk):
-    tagged = tag_block_lines(line_table(spark, files), chunk)
+def parse(spark, files, chunk, max_intervals=0):
+    tagged = tag_block_lines(line_table(spark, files), chunk, max_intervals)
     return (
         sorted(tuple(r) for r in block_ratings(tagged).collect()),
         sorted(tuple(r) for r in block_rejects(tagged).collect()),
@@ -56,6 +56,12 @@ def test_matches_line_by_line_reading_at_every_chunk_size(spark):
         assert parse(spark, FILES, chunk) == expected
 
 
+def test_header_interval_path_matches_line_by_line_reading(spark):
+    assert parse(spark, FILES, 3, max_intervals=1000) == brute_force(FILES)
+    long_block = {"f.txt": ["42:"] + [f"{i},4,2005-01-01" for i in range(9000)] + ["43:", "1,1,2005-01-01"]}
+    assert parse(spark, long_block, 5, max_intervals=1000) == brute_force(long_block)
+
+
 def test_orphans_of_a_later_file_are_not_given_an_earlier_header(spark):
     _, rejects = parse(spark, FILES, 3)
     orphans = [(f, n) for f, n, _, reason in rejects if reason == "orphan"]
@@ -78,4 +84,6 @@ line = st.one_of(
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(files=st.dictionaries(st.sampled_from(["a.txt", "b.txt", "c.txt"]), st.lists(line, max_size=25), min_size=1), chunk=st.integers(1, 9))
 def test_property_any_files_any_chunking(spark, files, chunk):
-    assert parse(spark, files, chunk) == brute_force(files)
+    expected = brute_force(files)
+    assert parse(spark, files, chunk) == expected
+    assert parse(spark, files, chunk, max_intervals=1000) == expected
