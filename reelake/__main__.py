@@ -1,11 +1,16 @@
 """Command line: build the lake and star from raw tables, or write one answer.
 
     spark-submit -m reelake build --raw /data/raw --out /lake
+    spark-submit -m reelake build --raw /data/snapshots --out /lake \
+        --catalog-files '/landing/netflix/movie_titles*.csv' \
+        --block-files '/landing/netflix/combined_data_*.txt' --review-files /landing/amazon/
     spark-submit -m reelake answer most_rated_titles --raw /data/raw --out /answers/most_rated
     python -m reelake list
 
 `--raw` is a folder of raw line tables (title_lines, rating_lines, review_rows) and the
-stored dimension snapshots (product_dim_snapshot, time_dim_snapshot), as Parquet.
+stored dimension snapshots (product_dim_snapshot, time_dim_snapshot), as Parquet. With the
+three `--*-files` options the raw tables are read from the files instead, and `--raw` only
+needs to hold the snapshots.
 """
 
 from __future__ import annotations
@@ -32,6 +37,9 @@ def main(argv: list[str] | None = None) -> int:
     b.add_argument("--raw", required=True)
     b.add_argument("--out", required=True)
     b.add_argument("--fact-mode", choices=["overwrite", "append"], default="overwrite")
+    b.add_argument("--catalog-files")
+    b.add_argument("--block-files")
+    b.add_argument("--review-files")
     a = sub.add_parser("answer", help="write one job's or question's result as Parquet")
     a.add_argument("name", choices=_answer_names())
     a.add_argument("--raw", required=True)
@@ -52,7 +60,15 @@ def main(argv: list[str] | None = None) -> int:
         getattr(answers, args.name)(spark, args.raw).write.mode("overwrite").parquet(args.out)
         return 0
 
-    lake = Lake.read(spark, args.raw)
+    files = (args.catalog_files, args.block_files, args.review_files)
+    if any(files):
+        if not all(files):
+            p.error("--catalog-files, --block-files and --review-files go together")
+        from reelake.plans.lake import RawTables
+
+        lake = Lake(RawTables.from_files(spark, *files))
+    else:
+        lake = Lake.read(spark, args.raw)
     out = args.out.rstrip("/")
     jobs.ingest_catalog(lake.raw.title_lines, f"{out}/bronze/movies_netflix", f"{out}/bronze/movies_netflix_rejects")
     jobs.ingest_block_ratings(lake.raw.rating_lines, f"{out}/bronze/rating_netflix", f"{out}/bronze/rating_netflix_rejects")
