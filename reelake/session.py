@@ -7,12 +7,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job of this library is written for: adaptive execution re-plans joins and
-# partition counts from runtime sizes and splits skewed join partitions (one product can own a
-# tenth of all ratings); UTC keeps dates stable; ANSI mode stays on.
+# partition counts from runtime sizes (coalescing towards 256 MB partitions) and splits skewed
+# join partitions (one product can own a tenth of all ratings); UTC keeps dates stable; ANSI
+# mode stays on.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown.stringPredicate": "true",
 }
