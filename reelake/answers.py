@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelake.session import scratch_path
+from reelake.session import checkpoint_dir, scratch_path
 
 from reelake.plans import questions as q
 from reelake.plans import reports as r
@@ -31,7 +31,7 @@ def session_star(spark: SparkSession, folder: str) -> Star:
     key = (spark.sparkContext.applicationId, folder)
     star = _SESSIONS.get(key)
     if star is None:
-        root = scratch_path(spark, "tables") if spark.sparkContext.getCheckpointDir() else None
+        root = scratch_path(spark, "tables") if checkpoint_dir(spark) else None
         star = Star.read(spark, folder, materialize_root=root)
         _SESSIONS[key] = star
     return star

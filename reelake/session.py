@@ -30,15 +30,18 @@ def build_session(master: str | None = None, app_name: str = "reelake", conf: di
     return b.getOrCreate()
 
 
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder: `spark.checkpoint.dir`, or the SparkContext's; else None."""
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir() or None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir` (or set on the SparkContext).
 
     Written intermediate tables and streaming checkpoints live there, never in a
     machine-local temporary folder, so they survive the loss of an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = checkpoint_dir(spark)
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return root.rstrip("/")
