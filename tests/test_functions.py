@@ -62,3 +62,20 @@ def test_calendar_columns(spark):
     rows = df.select(yyyymmdd_key(F.col("d")), *calendar_columns(F.col("d")).values()).collect()
     assert [r[0] for r in rows] == [19950111, 19951101, 20040704]
     assert tuple(rows[2])[1:] == (7, 2004, 4, 1, 3, "Sun", "Sunday", "Jul", "July", 2)
+
+
+def test_normalized_title(spark):
+    from reelake.functions.text import normalized_title
+
+    cases = {
+        "Alpha [DVD]": "alpha",
+        "ALPHA (Widescreen Edition)": "alpha",
+        "Alpha  [VHS]  (Special Edition) ": "alpha",
+        "Alpha[VHS]": "alpha",
+        "Beta, the Sequel": "beta, the sequel",
+        "Gamma (1999)": "gamma (1999)",
+        "[DVD]": None,
+        None: None,
+    }
+    for text, want in cases.items():
+        assert one(spark, normalized_title("v"), text) == want
