@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelake.llm.bitmaps import key_bitmap, may_hold
+from reelake.llm.bitmaps import key_bitmap, may_hold, split_by_keys
 from reelake.llm.common import read_table, written
 
 WORDS_PER_CHUNK = 5
@@ -60,8 +60,8 @@ def _chunks(texts: pa.Array, words_per_chunk: int) -> tuple[np.ndarray, np.ndarr
     return join(rows), join(starts), join(ends), np.array(digests, np.uint64).view(np.int64)
 
 
-def repeated_spans(docs: DataFrame, words_per_chunk: int = WORDS_PER_CHUNK) -> DataFrame:
-    """(doc_id, text_hash, spans): byte spans of chunks that a smaller doc_id also holds."""
+def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS, words_per_chunk: int = WORDS_PER_CHUNK) -> DataFrame:
+    """(doc_id, text_hash, spans): byte spans of passages that smaller doc_ids also hold."""
     rows = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
         F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary")
     )
@@ -81,23 +81,33 @@ def repeated_spans(docs: DataFrame, words_per_chunk: int = WORDS_PER_CHUNK) -> D
             row, start, end, digest = _chunks(batch.column(2), words_per_chunk)
             some = may_hold(shared.value, digest)
             row = pa.array(row[some])
-            columns = [pa.array(digest[some]), batch.column(0).take(row), batch.column(1).take(row), pa.array(start[some]), pa.array(end[some])]
-            yield pa.record_batch(columns, ["digest", "doc_id", "text_hash", "start", "end"])
+            texts = batch.column(2)
+            words = [len(texts[i].as_py()[a:b].split()) for i, a, b in zip(row.to_pylist(), start[some].tolist(), end[some].tolist())]
+            columns = [pa.array(digest[some]), batch.column(0).take(row), batch.column(1).take(row), pa.array(start[some]), pa.array(end[some]), pa.array(words, pa.int64())]
+            yield pa.record_batch(columns, ["digest", "doc_id", "text_hash", "start", "end", "words"])
 
-    found = rows.mapInArrow(candidates, "digest long, doc_id long, text_hash long, start long, end long")
+    @F.pandas_udf("array<struct<start: long, end: long>>")
+    def long_runs(chunks: pd.Series) -> pd.Series:
+        return pd.Series([_long_runs(c, min_words) for c in chunks])
+
+    found = rows.mapInArrow(candidates, "digest long, doc_id long, text_hash long, start long, end long, words long")
     found = found.join(repeated, "digest").where("doc_id > first")
-    return found.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    chunks = found.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "end", "words")).alias("chunks"))
+    return chunks.select("doc_id", "text_hash", long_runs("chunks").alias("spans")).where(F.size("spans") > 0)
+
 
+def _long_runs(chunks: list, min_words: int) -> list[dict[str, int]]:
+    """Adjoining chunks as one span, where together they hold enough words.
 
-def _long_runs(text: bytes, spans: list, min_words: int) -> list[tuple[int, int]]:
-    """Adjoining spans as one, where together they hold enough words."""
+    Scripts that part no words count eight bytes as one.
+    """
     runs: list[list[int]] = []
-    for start, end in sorted((s["start"], s["end"]) for s in spans):
+    for start, end, words in sorted((c["start"], c["end"], c["words"]) for c in chunks):
         if runs and runs[-1][1] == start:
-            runs[-1][1] = end
+            runs[-1][1:] = [end, runs[-1][2] + words]
         else:
-            runs.append([start, end])
-    return [(a, b) for a, b in runs if len(text[a:b].split()) >= min_words or b - a >= 8 * min_words]
+            runs.append([start, end, words])
+    return [{"start": a, "end": b} for a, b, words in runs if max(words, (b - a) // 8) >= min_words]
 
 
 def cut_repeated_passages(
@@ -115,26 +125,21 @@ def cut_repeated_passages(
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
         out = []
         for text, found in zip(texts, spans):
-            runs = _long_runs(text, found, min_words) if text is not None else []
-            if not runs:
-                out.append((None, 0, 0))
+            if text is None or found is None:
+                out.append((None if text is None else text.decode("utf-8", "replace"), 0, 0))
                 continue
-            edges = [0, *(x for run in runs for x in run), len(text)]
+            edges = [0, *(x for span in found for x in (span["start"], span["end"])), len(text)]
             kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
-            out.append((kept.decode("utf-8", "replace"), len(text) - len(kept), len(runs)))
+            out.append((kept.decode("utf-8", "replace"), len(text) - len(kept), len(found)))
         return pd.DataFrame(out, columns=["text", "n_removed", "n_spans"])
 
-    spans = repeated_spans(docs, words_per_chunk).toDF("_id", "_hash", "_spans")
-    x = docs.join(spans, (docs["doc_id"] == spans["_id"]) & (F.xxhash64(docs["text"]) == spans["_hash"]), "left")
-    hit = F.col("_spans").isNotNull()
-    x = x.withColumn("_cut", cut(F.when(hit, docs["text"].cast("binary")), F.col("_spans")))
-    whole = F.coalesce(F.col("_cut")["n_spans"], F.lit(0)) == 0
-    result = F.struct(
-        F.when(whole, docs["text"]).otherwise(F.col("_cut")["text"]).alias("text"),
-        F.coalesce(F.col("_cut")["n_removed"], F.lit(0)).alias("n_removed"),
-        F.coalesce(F.col("_cut")["n_spans"], F.lit(0)).alias("n_spans"),
-    )
-    return x.select(*[docs[c] for c in docs.columns], result.alias(name))
+    spans = written(repeated_spans(docs, min_words, words_per_chunk).toDF("_id", "_hash", "_spans"), "repeated-spans")
+    # Only texts with something to cut move to the join.
+    some, others = split_by_keys(docs, docs["doc_id"].cast("long"), spans.select("_id"))
+    x = some.join(spans, (some["doc_id"] == spans["_id"]) & (F.xxhash64(some["text"]) == spans["_hash"]), "left")
+    x = x.select(*[some[c] for c in docs.columns], cut(some["text"].cast("binary"), F.col("_spans")).alias(name))
+    whole = F.struct(others["text"].alias("text"), F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"))
+    return x.unionByName(others.select(*docs.columns, whole.alias(name)))
 
 
 def document_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
