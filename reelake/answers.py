@@ -18,22 +18,37 @@ from reelake.plans import warehouse as wh
 from reelake.plans.lake import AMAZON, NETFLIX, Lake
 from reelake.plans.star import Star
 
-_SESSIONS: dict[tuple[str, str], Star] = {}
+RAW_TABLES = ("title_lines", "rating_lines", "review_rows", "product_dim_snapshot", "time_dim_snapshot")
+
+_SESSIONS: dict[tuple[str, str], tuple[tuple, Star]] = {}
+
+
+def _state_of_tables(spark: SparkSession, folder: str) -> tuple:
+    """Size, number of files and time of change of each raw table, from the file system alone."""
+    jvm, state = spark.sparkContext._jvm, []
+    for name in RAW_TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if files.exists(path):
+            size = files.getContentSummary(path)
+            state.append((name, size.getLength(), size.getFileCount(), files.getFileStatus(path).getModificationTime()))
+    return tuple(state)
 
 
 def session_star(spark: SparkSession, folder: str) -> Star:
-    """The lake and star over `folder`, built once per Spark application and reused.
+    """The lake and star over `folder`, reused within a Spark application until a raw table changes.
 
     When the session names a checkpoint folder, silver and star tables are written there on
     first use (under a fresh subfolder) and read back by every later question; otherwise
     they stay lazy plans over the raw tables.
     """
     key = (spark.sparkContext.applicationId, folder)
-    star = _SESSIONS.get(key)
-    if star is None:
+    state = _state_of_tables(spark, folder)
+    known, star = _SESSIONS.get(key, (None, None))
+    if known != state:
         root = scratch_path(spark, "tables") if checkpoint_dir(spark) else None
         star = Star.read(spark, folder, materialize_root=root)
-        _SESSIONS[key] = star
+        _SESSIONS[key] = (state, star)
     return star
 
 
@@ -216,7 +231,7 @@ def star_catalog_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def star_rating_comparison(spark: SparkSession, folder: str) -> DataFrame:
     star = session_star(spark, folder)
-    return q.rating_comparison_by_catalog(star.catalog, star.ratings, q.STAR_KEY, AMAZON, NETFLIX)
+    return q.rating_comparison_by_catalog(star.catalog, star.undated_ratings, q.STAR_KEY, AMAZON, NETFLIX)
 
 
 def star_peak_release_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -225,22 +240,22 @@ def star_peak_release_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def star_netflix_exclusive_well_rated(spark: SparkSession, folder: str) -> DataFrame:
     star = session_star(spark, folder)
-    return q.exclusive_well_rated(star.catalog, star.ratings, q.STAR_KEY, NETFLIX, AMAZON)
+    return q.exclusive_well_rated(star.catalog, star.undated_ratings, q.STAR_KEY, NETFLIX, AMAZON)
 
 
 def star_amazon_exclusive_well_rated(spark: SparkSession, folder: str) -> DataFrame:
     star = session_star(spark, folder)
-    return q.exclusive_well_rated(star.catalog, star.ratings, q.STAR_KEY, AMAZON, NETFLIX)
+    return q.exclusive_well_rated(star.catalog, star.undated_ratings, q.STAR_KEY, AMAZON, NETFLIX)
 
 
 def star_most_rated_titles(spark: SparkSession, folder: str) -> DataFrame:
     star = session_star(spark, folder)
-    return q.most_rated_titles(star.catalog, star.ratings, q.STAR_KEY, 10)
+    return q.most_rated_titles(star.catalog, star.undated_ratings, q.STAR_KEY, 10)
 
 
 def star_top_reviewers(spark: SparkSession, folder: str) -> DataFrame:
     star = session_star(spark, folder)
-    return q.top_reviewers(star.catalog, star.ratings, q.STAR_KEY, 5)
+    return q.top_reviewers(star.catalog, star.undated_ratings, q.STAR_KEY, 5)
 
 
 def star_amazon_rated_on_latest_day(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 _D = "decimal(38,0)"
 
 
+def exact_product(a: str, b: str) -> Column:
+    """The product of two whole-number columns, which may exceed BIGINT."""
+    return F.col(a).cast(_D) * F.col(b).cast(_D)
+
+
 def _round_half_up(num: Column, den: Column, scale: int, factor: int) -> Column:
     """round_half_up(factor * num / den, scale) for num >= 0, den > 0; NULL when den is 0."""
     unit = 10**scale

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from reelake.plans.lake import conform_movies, conform_ratings
@@ -23,6 +22,7 @@ from reelake.plans.warehouse import (
 )
 from reelake.sources.blocks import DEFAULT_CHUNK_LINES, block_ratings, block_rejects, tag_block_lines
 from reelake.sources.catalog import catalog_rejects, parse_catalog
+from reelake.session import written
 from reelake.sources.sinks import new_version_path, write_parquet
 
 
@@ -38,16 +38,13 @@ def ingest_block_ratings(
     """Flatten block rating lines into bronze ratings sorted by product id; write rejects.
 
     The sort key extends past product_id so range partitioning can split a product that owns
-    a large share of all ratings over several output files. The tagged lines are kept
-    (memory, then local disk) between the two writes so the files are parsed once.
+    a large share of all ratings over several output files. The tagged lines are written to
+    shared storage first, so the files are parsed once.
     """
-    tagged = tag_block_lines(lines, chunk_lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        ratings = block_ratings(tagged).orderBy("product_id", "customer_id", "review_date", "star_rating")
-        write_parquet(ratings, bronze_path)
-        write_parquet(block_rejects(tagged), rejects_path)
-    finally:
-        tagged.unpersist()
+    tagged = written(tag_block_lines(written(lines, "numbered-lines"), chunk_lines), "tagged-lines")
+    ratings = block_ratings(tagged).orderBy("product_id", "customer_id", "review_date", "star_rating")
+    write_parquet(ratings, bronze_path)
+    write_parquet(block_rejects(tagged), rejects_path)
 
 
 def ingest_reviews(reviews: DataFrame, bronze_path: str) -> None:

@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelake.functions.numeric import half_up_percent, half_up_ratio
+from reelake.functions.numeric import exact_product, half_up_percent, half_up_ratio
 from reelake.functions.text import normalized_title
 from reelake.operators.ranking import top_k_per_group
 from reelake.plans.lake import AMAZON, NETFLIX
@@ -142,7 +142,7 @@ def rating_comparison(rated: DataFrame, base: str = AMAZON, other: str = NETFLIX
     return s.select(
         half_up_ratio(F.col("sb"), F.col("cb")).alias("base_avg"),
         half_up_ratio(F.col("so"), F.col("co")).alias("other_avg"),
-        half_up_ratio(F.col("sb") * F.col("co"), F.col("cb") * F.col("so")).alias("avg_ratio"),
+        half_up_ratio(exact_product("sb", "co"), exact_product("cb", "so")).alias("avg_ratio"),
     )
 
 
@@ -169,7 +169,7 @@ def rating_comparison_by_catalog(
     return s.select(
         half_up_ratio(F.col("sb"), F.col("cb")).alias("base_avg"),
         half_up_ratio(F.col("so"), F.col("co")).alias("other_avg"),
-        half_up_ratio(F.col("sb") * F.col("co"), F.col("cb") * F.col("so")).alias("avg_ratio"),
+        half_up_ratio(exact_product("sb", "co"), exact_product("cb", "so")).alias("avg_ratio"),
     )
 
 

@@ -12,10 +12,8 @@ from pyspark.sql import functions as F
 
 from reelake.functions.numeric import half_up_percent
 from reelake.functions.text import strip_blanks
-from reelake.operators.broadcast import broadcast_if_small
 from reelake.operators.ranking import top_k_per_group
 from reelake.plans.lake import AMAZON, NETFLIX
-from reelake.plans.warehouse import TIME_DIM_MAX_ROWS
 
 # ---------------------------------------------------------------- catalog reports
 
@@ -201,7 +199,6 @@ def fact_rollup(fact: DataFrame, product_dim: DataFrame, time_dim: DataFrame, ti
     )
     p = product_dim.select(F.col("surrogate_key").alias("product_surrogate_key"), "company", "product_id", "title")
     t = time_dim.select(F.col("surrogate_key").alias("time_surrogate_key"), *time_cols)
-    t = broadcast_if_small(t, TIME_DIM_MAX_ROWS)
     return per.join(p, "product_surrogate_key").join(t, "time_surrogate_key")
 
 

@@ -5,15 +5,13 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from reelake.operators.broadcast import broadcast_if_small
 from reelake.plans.lake import Lake, materialized
 from reelake.plans.warehouse import (
-    TIME_DIM_MAX_ROWS,
     build_calendar,
     load_rating_fact,
     load_time_dimension,
+    time_lookup,
     upsert_product_dimension,
 )
 
@@ -62,17 +60,9 @@ class Star:
         df = load_time_dimension(build_calendar(self._spark), self.time_snapshot)
         return materialized(df, self.lake.materialize_root, "time_dim")
 
-    @cached_property
-    def time_lookup(self) -> DataFrame:
-        """(time_surrogate_key, review_date) of the time dimension, broadcast when bounded."""
-        t = self.time_dim.select(
-            F.col("surrogate_key").alias("time_surrogate_key"), F.col("calendar_date").alias("review_date")
-        )
-        return broadcast_if_small(t, TIME_DIM_MAX_ROWS)
-
     @cached_property
     def rating_fact(self) -> DataFrame:
-        df = load_rating_fact(self.lake.ratings, self.product_dim, self.time_dim, self.time_lookup)
+        df = load_rating_fact(self.lake.ratings, self.product_dim, self.time_dim)
         return materialized(df, self.lake.materialize_root, "rating_fact")
 
     def sql(self, text: str) -> DataFrame:
@@ -90,15 +80,11 @@ class Star:
         return self.product_dim.withColumnRenamed("surrogate_key", "product_key")
 
     @cached_property
-    def ratings(self) -> DataFrame:
-        """Fact rows keyed by product_key, with the calendar date of their time key."""
-        f = self.rating_fact.withColumnRenamed("product_surrogate_key", "product_key")
-        return f.join(self.time_lookup, "time_surrogate_key")
+    def undated_ratings(self) -> DataFrame:
+        """Fact rows keyed by product_key, for questions that need no date."""
+        return self.rating_fact.withColumnRenamed("product_surrogate_key", "product_key")
 
     @cached_property
-    def fact_with_dims(self) -> DataFrame:
-        """Fact rows joined to both dimensions: company, product_id, title and calendar columns."""
-        p = self.catalog.select("product_key", "product_id", "company", "title")
-        t = self.time_dim.withColumnRenamed("surrogate_key", "time_surrogate_key")
-        f = self.rating_fact.withColumnRenamed("product_surrogate_key", "product_key")
-        return f.join(p, "product_key").join(broadcast_if_small(t, TIME_DIM_MAX_ROWS), "time_surrogate_key")
+    def ratings(self) -> DataFrame:
+        """Fact rows keyed by product_key, with the calendar date of their time key."""
+        return self.undated_ratings.join(time_lookup(self.time_dim), "time_surrogate_key")

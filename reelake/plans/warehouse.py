@@ -9,21 +9,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelake.functions.dates import calendar_columns, yyyymmdd_key
 from reelake.operators.keys import assign_keys
 from reelake.operators.ranking import repeatable_choice
-from reelake.operators.broadcast import broadcast_if_small
 from reelake.schemas import PRODUCT_DIM, RATING_FACT, TIME_DIM
 
 CALENDAR_START = dt.date(1995, 1, 1)
 CALENDAR_END = dt.date(2015, 12, 31)
 NATURAL_KEY = ["product_id", "company"]
 TRACKED = ["title", "year_released"]
-# A day-grain calendar of a few centuries stays far below this, so it is always broadcast.
-TIME_DIM_MAX_ROWS = 400_000
 
 
 # ---------------------------------------------------------------- calendar and time dimension
@@ -149,36 +146,26 @@ def capped_product_load(movies: DataFrame, stored: DataFrame, n: int = 1000) ->
 
 
 def time_lookup(time_dim: DataFrame) -> DataFrame:
-    """(time_surrogate_key, review_date) pairs of the time dimension, broadcast when bounded."""
-    t = time_dim.select(F.col("surrogate_key").alias("time_surrogate_key"), F.col("calendar_date").alias("review_date"))
-    return broadcast_if_small(t, TIME_DIM_MAX_ROWS)
+    """(time_surrogate_key, review_date) pairs of the time dimension."""
+    return time_dim.select(F.col("surrogate_key").alias("time_surrogate_key"), F.col("calendar_date").alias("review_date"))
 
 
-def fact_candidates(
-    ratings: DataFrame, product_dim: DataFrame, time_dim: DataFrame, lookup: DataFrame | None = None
-) -> DataFrame:
+def fact_candidates(ratings: DataFrame, product_dim: DataFrame, time_dim: DataFrame) -> DataFrame:
     """Ratings with both surrogate keys and the product's company; unmatched ratings drop out.
 
-    The time dimension is a bounded calendar and is broadcast. The product join is left to
-    adaptive execution, which broadcasts the dimension when it is small and splits skewed
-    product partitions when it is not. NULL keys match nothing.
+    Both joins are left to adaptive execution, which broadcasts a dimension that is small at
+    run time and splits skewed partitions otherwise. NULL keys match nothing.
     """
     p = product_dim.select(
         F.col("surrogate_key").alias("product_surrogate_key"), "product_id", "company"
     )
-    t = lookup if lookup is not None else time_lookup(time_dim)
-    j = ratings.join(p, ["product_id", "company"]).join(t, "review_date")
+    j = ratings.join(p, ["product_id", "company"]).join(time_lookup(time_dim), "review_date")
     return j.select("product_surrogate_key", "time_surrogate_key", "customer_id", "star_rating", "company")
 
 
-def load_rating_fact(
-    ratings: DataFrame, product_dim: DataFrame, time_dim: DataFrame, lookup: DataFrame | None = None
-) -> DataFrame:
-    """The rating fact: (product_surrogate_key, time_surrogate_key, customer_id, star_rating).
-
-    `lookup` is an already prepared `time_lookup(time_dim)`, to reuse its size check.
-    """
-    return fact_candidates(ratings, product_dim, time_dim, lookup).select(*RATING_FACT.fieldNames())
+def load_rating_fact(ratings: DataFrame, product_dim: DataFrame, time_dim: DataFrame) -> DataFrame:
+    """The rating fact: (product_surrogate_key, time_surrogate_key, customer_id, star_rating)."""
+    return fact_candidates(ratings, product_dim, time_dim).select(*RATING_FACT.fieldNames())
 
 
 def capped_fact_load(ratings: DataFrame, product_dim: DataFrame, time_dim: DataFrame, n: int = 5000) -> DataFrame:
@@ -197,15 +184,23 @@ def rating_fact_unmatched(ratings: DataFrame, product_dim: DataFrame, time_dim:
 
 
 def fact_load_reconciliation(ratings: DataFrame, product_dim: DataFrame, time_dim: DataFrame) -> DataFrame:
-    """Per company: input ratings, ratings loaded, and ratings dropped for each reason."""
+    """Per company: input ratings, ratings loaded, and ratings dropped for each reason.
+
+    Ratings are counted by company, product and date before they meet the dimensions.
+    """
+    counted = ratings.groupBy("company", "product_id", "review_date").agg(F.count(F.lit(1)).alias("n"))
     keys = product_dim.select("product_id", "company").distinct().withColumn("_p", F.lit(True))
     days = time_lookup(time_dim).select("review_date").distinct().withColumn("_d", F.lit(True))
-    j = ratings.join(keys, ["product_id", "company"], "left").join(days, "review_date", "left")
+    j = counted.join(keys, ["product_id", "company"], "left").join(days, "review_date", "left")
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(F.lit(0)))
+
     return j.groupBy("company").agg(
-        F.count(F.lit(1)).alias("input_rows"),
-        F.count_if(F.col("_p").isNotNull() & F.col("_d").isNotNull()).alias("loaded_rows"),
-        F.count_if(F.col("_p").isNull()).alias("no_product"),
-        F.count_if(F.col("_p").isNotNull() & F.col("_d").isNull()).alias("no_date"),
+        F.sum("n").alias("input_rows"),
+        rows_where(F.col("_p").isNotNull() & F.col("_d").isNotNull()).alias("loaded_rows"),
+        rows_where(F.col("_p").isNull()).alias("no_product"),
+        rows_where(F.col("_p").isNotNull() & F.col("_d").isNull()).alias("no_date"),
     )
 
 

@@ -66,5 +66,3 @@ TIME_DIM = _s(
 )
 RATING_FACT = _s(("product_surrogate_key", L), ("time_surrogate_key", L), ("customer_id", L), ("star_rating", I))
 
-ARCHIVE_LINES = _s(("archive", S), ("member", S), ("line_no", L), ("value", S))
-TITLE_LIST = ArrayType(S)

@@ -1,18 +1,13 @@
 """Block-structured rating text: a `product_id:` header owns the data lines below it.
 
 A line's header can sit many input splits earlier, and files are large, so a window over a
-whole file would put each file on one task. Two exact ways avoid that:
-
-* Header intervals (few headers): each header owns the line numbers up to the next header of
-  its file. The intervals, cut into buckets of line numbers, are broadcast after a bounded
-  count, and each data line joins the one interval holding it; the lines are never shuffled.
-* Chunked forward fill (any number of headers): lines are cut into fixed-size chunks of line
-  numbers; the header is forward-filled inside each (file, chunk), a one-row-per-chunk
-  summary carries the last header of earlier chunks forward, and the two are joined on
-  (file, chunk). All lines are shuffled once.
-
-Headers never carry from one file to another. The result does not depend on chunk size,
-split size or partitioning.
+whole file would put each file on one task. Lines are therefore cut into fixed-size chunks of
+line numbers: the header is forward-filled inside each (file, chunk), a one-row-per-chunk
+summary carries the last header of earlier chunks forward, and the two are joined.
+
+Headers never carry from one file to another. Files are told apart by `file_path` where the
+lines have it, since delivery folders repeat file names, and by `file_name` otherwise. The
+result does not depend on chunk size, split size or partitioning.
 """
 
 from __future__ import annotations
@@ -23,16 +18,13 @@ from pyspark.sql import functions as F
 from reelake.functions.text import strip_blanks
 
 DEFAULT_CHUNK_LINES = 1 << 20
-# Header intervals are cut into buckets of this many lines for the broadcast range join.
-INTERVAL_BUCKET_LINES = 4096
-# The broadcast path is taken when the bucketed header intervals have at most this many rows.
-MAX_BROADCAST_INTERVALS = 2_000_000
 
 
 def _prepared(lines: DataFrame, chunk_lines: int) -> DataFrame:
     s = strip_blanks("line")
     is_header = s.contains(":")
     return lines.select(
+        F.col("file_path" if "file_path" in lines.columns else "file_name").alias("_file"),
         "file_name",
         "line_no",
         "line",
@@ -53,75 +45,28 @@ def _output(tagged: DataFrame, product_id) -> DataFrame:
     )
 
 
-def header_intervals(x: DataFrame, bucket_lines: int = INTERVAL_BUCKET_LINES) -> DataFrame:
-    """Each header's span of lines, [its line, the line before the next header of its file]
-    (the last header runs to the file's last line), repeated for every bucket of
-    `bucket_lines` line numbers it touches. Only header lines and one row per file are
-    shuffled to build it.
-
-    Columns: _hfile, _start, _end, _hid (the header's product id), _bucket.
-    """
-    heads = x.where(F.col("_head")).select(
-        F.col("file_name").alias("_hfile"), F.col("line_no").alias("_start"), F.col("_id").alias("_hid")
-    )
-    ends = x.groupBy(F.col("file_name").alias("_hfile")).agg(F.max("line_no").alias("_last"))
-    nxt = F.lead("_start").over(Window.partitionBy("_hfile").orderBy("_start"))
-    spans = heads.withColumn("_next", nxt).join(ends, "_hfile").select(
-        "_hfile", "_start", "_hid", F.coalesce(F.col("_next") - 1, F.col("_last")).alias("_end")
-    )
-    b = F.lit(bucket_lines)
-    buckets = F.sequence(F.floor(F.col("_start") / b), F.floor(F.col("_end") / b))
-    return spans.select("_hfile", "_start", "_end", "_hid", F.explode(buckets).alias("_bucket"))
-
-
-def tag_block_lines(
-    lines: DataFrame,
-    chunk_lines: int = DEFAULT_CHUNK_LINES,
-    max_broadcast_intervals: int = MAX_BROADCAST_INTERVALS,
-) -> DataFrame:
+def tag_block_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """Non-empty, non-header lines with the product id of the header above them in their file.
 
     Output columns: file_name, line_no, line (raw), product_id (NULL for an orphan line with
     no header above it), fields (the stripped line split on ',').
-
-    When the bucketed header intervals are few (checked with a bounded count), they are
-    broadcast and each data line finds the one interval holding it, so the lines are never
-    shuffled. Otherwise the chunked forward fill below is used.
     """
     x = _prepared(lines, chunk_lines)
-    if max_broadcast_intervals > 0:
-        spans = header_intervals(x)
-        if spans.limit(max_broadcast_intervals + 1).count() <= max_broadcast_intervals:
-            data = x.where(~F.col("_head")).withColumn(
-                "_lb", F.floor(F.col("line_no") / F.lit(INTERVAL_BUCKET_LINES))
-            )
-            on = (
-                (F.col("file_name") == F.col("_hfile"))
-                & (F.col("_lb") == F.col("_bucket"))
-                & F.col("line_no").between(F.col("_start"), F.col("_end"))
-            )
-            j = data.join(F.broadcast(spans), on, "left")
-            return _output(j, F.col("_hid"))
-    return _forward_fill(x)
-
-
-def _forward_fill(x: DataFrame) -> DataFrame:
-    """Chunked forward fill: any number of headers, one shuffle of all lines."""
-    in_chunk = Window.partitionBy("file_name", "_chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    in_chunk = Window.partitionBy("_file", "_chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     local = x.withColumn("_local", F.last("_id", ignorenulls=True).over(in_chunk))
 
     # Per chunk, the line number of its last header: a long-valued hash aggregation, combined
     # map-side, so only one small row per (file, chunk) is shuffled. The header ids are then
     # looked up among the header lines alone, and carried forward over later chunks.
-    last_head = x.groupBy("file_name", "_chunk").agg(F.max(F.when(F.col("_head"), F.col("line_no"))).alias("_hl"))
-    heads = x.where(F.col("_head")).select("file_name", F.col("line_no").alias("_hl"), F.col("_id").alias("_last"))
-    summary = last_head.join(heads, ["file_name", "_hl"], "left")
-    earlier = Window.partitionBy("file_name").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    last_head = x.groupBy("_file", "_chunk").agg(F.max(F.when(F.col("_head"), F.col("line_no"))).alias("_hl"))
+    heads = x.where(F.col("_head")).select("_file", F.col("line_no").alias("_hl"), F.col("_id").alias("_last"))
+    summary = last_head.join(heads, ["_file", "_hl"], "left")
+    earlier = Window.partitionBy("_file").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(
-        "file_name", "_chunk", F.last("_last", ignorenulls=True).over(earlier).alias("_carried")
+        "_file", "_chunk", F.last("_last", ignorenulls=True).over(earlier).alias("_carried")
     )
 
-    tagged = local.where(~F.col("_head")).join(carried, ["file_name", "_chunk"], "left")
+    tagged = local.where(~F.col("_head")).join(carried, ["_file", "_chunk"], "left")
     return _output(tagged, F.coalesce("_local", "_carried"))
 
 
@@ -144,8 +89,3 @@ def block_rejects(tagged: DataFrame) -> DataFrame:
     """Rejected data lines: 'orphan' with no header above in the file, else 'field_count'."""
     reason = F.when(F.col("product_id").isNull(), "orphan").when(F.size("fields") != 3, "field_count")
     return tagged.select("file_name", "line_no", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
-
-
-def parse_blocks(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
-    """Bronze block ratings (product_id, customer_id, star_rating, review_date), all text."""
-    return block_ratings(tag_block_lines(lines, chunk_lines))

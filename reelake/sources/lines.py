@@ -6,48 +6,20 @@ split). Ranks come from `monotonically_increasing_id`, which is consecutive with
 small per-split summary (start, first id, line count) turns ranks into line numbers, and the
 id is never used to join two independently computed branches.
 
-The summary has one row of four longs per split. Its row count is bounded from file sizes
-alone (a metadata listing, no contents read), and within the bound it is broadcast, so the
-lines themselves are never shuffled; beyond it the join falls back to a shuffle.
+The summary has one row of four longs per split; its join with the lines is left to adaptive
+execution.
+
+Files are told apart by their full path (`file_path`), since delivery folders repeat file
+names; `file_name` is for display.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Split summaries up to this many rows (about 32 bytes each) are broadcast.
-MAX_BROADCAST_SPLITS = 4_000_000
-
-
-def _bytes(text: str) -> int:
-    """A Spark size setting ('134217728b', '64m', '1g', '4096') in bytes."""
-    m = re.fullmatch(r"\s*(\d+)\s*([kmgtp]?)b?\s*", text.lower())
-    if not m:
-        raise ValueError(f"not a size: {text!r}")
-    return int(m.group(1)) * 1024 ** " kmgtp".index(m.group(2) or " ")
-
-
-def split_bound(spark: SparkSession, paths: Sequence[str], glob: str) -> tuple[int, int]:
-    """(matching files, an upper bound on their input splits), from file sizes only.
-
-    Splits are sized as the file scan sizes them: at most maxPartitionBytes, at least
-    openCostInBytes or the total size over the minimum partition count.
-    """
-    conf = spark.conf.get
-    max_bytes = _bytes(conf("spark.sql.files.maxPartitionBytes", "128m"))
-    open_cost = _bytes(conf("spark.sql.files.openCostInBytes", "4m"))
-    min_parts = int(conf("spark.sql.files.minPartitionNum", None) or spark.sparkContext.defaultParallelism)
-    sizes = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(paths).select("length")
-    files, total = sizes.agg(F.count(F.lit(1)), F.sum(F.col("length") + F.lit(open_cost))).first()
-    if not files:
-        return 0, 0
-    split = max(1, min(max_bytes, max(open_cost, int(total) // max(1, min_parts))))
-    return int(files), int(sizes.agg(F.sum(F.floor(F.col("length") / F.lit(split)) + 1)).first()[0])
-
 
 def name_glob(fragments: Sequence[str]) -> str:
     """A `pathGlobFilter` keeping file names that contain any of `fragments`."""
@@ -62,14 +34,12 @@ def read_text_lines(
     spark: SparkSession,
     paths: str | Sequence[str],
     fragments: Sequence[str] = (),
-    full_path: bool = False,
     allow_empty: bool = False,
 ) -> DataFrame:
-    """Every line of the matching files as (file_name, line_no, line), line_no from 1.
+    """Every line of the matching files as (file_name, line_no, line, file_path), line_no from 1.
 
     Lines end at '\\n' only, so a carriage return stays part of the line. `fragments`
-    selects files by name before anything is read. With `full_path` the file_name column is
-    the whole path; by default it is the base name. An empty match is an error unless
+    selects files by name before anything is read. An empty match is an error unless
     `allow_empty`.
     """
     from reelake.schemas import TEXT_LINES
@@ -80,45 +50,33 @@ def read_text_lines(
         raw = reader.text(paths)
     except Exception as exc:  # Spark reports a path that matches nothing as an analysis error
         if allow_empty and "PATH_NOT_FOUND" in str(exc):
-            return spark.createDataFrame([], TEXT_LINES)
+            return spark.createDataFrame([], TEXT_LINES).withColumn("file_path", F.lit(None).cast("string"))
         raise
-    name_col = F.col("_metadata.file_path") if full_path else F.col("_metadata.file_name")
+    if not allow_empty and not raw.inputFiles():
+        raise FileNotFoundError(f"no file matches {paths} with name fragments {list(fragments)}")
     scan = raw.select(
-        name_col.alias("file_name"),
-        F.xxhash64(F.col("_metadata.file_path")).alias("_path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_pos"),
         F.col("value").alias("line"),
     )
+    return number_lines(scan)
+
+
+def number_lines(scan: DataFrame) -> DataFrame:
+    """(file_name, line_no, line, file_path) from lines in the order of their splits.
+
+    `scan` has file_name, _path, _split (the split's start in its file), _pos (ids that are
+    consecutive within a split) and line.
+    """
     splits = scan.groupBy("_path", "_split").agg(F.min("_pos").alias("_first"), F.count("*").alias("_n"))
     before = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    summary = splits.select("_path", "_split", "_first", "_offset")
-    files, bound = split_bound(spark, paths, name_glob(fragments))
-    if files == 0 and not allow_empty:
-        raise FileNotFoundError(f"no file matches {paths} with name fragments {list(fragments)}")
-    if bound <= MAX_BROADCAST_SPLITS:
-        summary = F.broadcast(summary)
-    numbered = scan.join(summary, ["_path", "_split"])
+    numbered = scan.join(splits.select("_path", "_split", "_first", "_offset"), ["_path", "_split"])
     return numbered.select(
         "file_name",
         (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("bigint").alias("line_no"),
         "line",
-    )
-
-
-def write_text_files(lines: DataFrame, folder: str) -> None:
-    """Write (file_name, line_no, line) rows back as text files under `folder`.
-
-    Rows of one file are joined with '\\n' in line order. Each file goes to its own
-    subfolder `file=<name>/` as written by the partitioned text writer.
-    """
-    (
-        lines.repartition("file_name")
-        .sortWithinPartitions("file_name", "line_no")
-        .select(F.col("file_name").alias("file"), "line")
-        .write.mode("overwrite")
-        .option("lineSep", "\n")
-        .partitionBy("file")
-        .text(folder)
+        F.col("_path").alias("file_path"),
     )

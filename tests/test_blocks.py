@@ -33,8 +33,8 @@ def brute_force(files: dict[str, list[str]]):
     return sorted(ratings), sorted(rejects)
 
 
-def parse(spark, files, chunk, max_intervals=0):
-    tagged = tag_block_lines(line_table(spark, files), chunk, max_intervals)
+def parse(spark, files, chunk):
+    tagged = tag_block_lines(line_table(spark, files), chunk)
     return (
         sorted(tuple(r) for r in block_ratings(tagged).collect()),
         sorted(tuple(r) for r in block_rejects(tagged).collect()),
@@ -56,10 +56,9 @@ def test_matches_line_by_line_reading_at_every_chunk_size(spark):
         assert parse(spark, FILES, chunk) == expected
 
 
-def test_header_interval_path_matches_line_by_line_reading(spark):
-    assert parse(spark, FILES, 3, max_intervals=1000) == brute_force(FILES)
+def test_a_block_of_many_chunks_matches_line_by_line_reading(spark):
     long_block = {"f.txt": ["42:"] + [f"{i},4,2005-01-01" for i in range(9000)] + ["43:", "1,1,2005-01-01"]}
-    assert parse(spark, long_block, 5, max_intervals=1000) == brute_force(long_block)
+    assert parse(spark, long_block, 1000) == brute_force(long_block)
 
 
 def test_orphans_of_a_later_file_are_not_given_an_earlier_header(spark):
@@ -86,4 +85,4 @@ line = st.one_of(
 def test_property_any_files_any_chunking(spark, files, chunk):
     expected = brute_force(files)
     assert parse(spark, files, chunk) == expected
-    assert parse(spark, files, chunk, max_intervals=1000) == expected
+    assert parse(spark, files, chunk) == expected

@@ -30,7 +30,7 @@ def test_text_lines_round_trip_across_many_splits(spark, scratch):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
     spark.conf.set("spark.sql.files.openCostInBytes", "0")
     try:
-        got = sorted(tuple(r) for r in read_text_lines(spark, scratch).collect())
+        got = sorted(tuple(r)[:3] for r in read_text_lines(spark, scratch).collect())
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.files.openCostInBytes")
