@@ -69,7 +69,7 @@ def test_replaced_raw_tables_give_new_answers(spark, sf_small, scratch):
         shutil.copyfile(f"{sf_small}/{name}.parquet", f"{folder}/{name}.parquet")
     before = {r.company: r.movie_count for r in answers.catalog_size(spark, folder).collect()}
     titles = spark.createDataFrame([("movie_titles_001.csv", 1, "1,2000,Only one")], "file_name string, line_no long, line string")
-    titles.write.parquet(f"{scratch}/new")
+    titles.coalesce(1).write.parquet(f"{scratch}/new")
     part = next(f for f in os.listdir(f"{scratch}/new") if f.endswith(".parquet"))
     os.chmod(f"{folder}/title_lines.parquet", 0o644)
     shutil.copyfile(f"{scratch}/new/{part}", f"{folder}/title_lines.parquet")
