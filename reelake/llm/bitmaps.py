@@ -36,11 +36,21 @@ def may_hold(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 def rows_matching(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     """The rows whose key may occur in the one column of `keys`."""
+    return rows.where(_known(keys)(F.xxhash64(key)))
+
+
+def split_by_keys(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur in the one column of `keys`, and all others."""
+    known = _known(keys)(F.xxhash64(key))
+    return rows.where(known), rows.where(~known)
+
+
+def _known(keys: DataFrame):
     hashed = keys.select(F.xxhash64(F.col(keys.columns[0])))
-    shared = rows.sparkSession.sparkContext.broadcast(key_bitmap(hashed))
+    shared = keys.sparkSession.sparkContext.broadcast(key_bitmap(hashed))
 
     @F.pandas_udf("boolean")
     def known(hashes: pd.Series) -> pd.Series:
         return pd.Series(may_hold(shared.value, hashes.to_numpy()))
 
-    return rows.where(known(F.xxhash64(key)))
+    return known
