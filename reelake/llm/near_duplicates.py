@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelake.llm.bitmaps import rows_matching
 from reelake.llm.common import read_table, written
 from reelake.llm.components import connected_components
 
@@ -117,9 +118,10 @@ def _tree_rows(sets: DataFrame, trees: range) -> DataFrame:
 
 
 def candidate_pairs(sets: DataFrame, trees: range, similarity: float, nearest_only: bool) -> DataFrame:
-    """Distinct pairs (a, b), a < b, that meet in a tree and look similar by their sketches.
+    """Pairs (a, b) of ids that meet in a tree and look similar by their sketches.
 
-    `sets` has id, component, n_shingles and minwise; pairs within a component are left out.
+    `sets` has id, component, n_shingles and minwise; pairs within a component are left out,
+    and component_a and component_b name those of the others.
     With `nearest_only` each row gives at most the first pair that it finds in a tree.
     """
     # Four standard deviations below the wanted similarity.
@@ -149,18 +151,19 @@ def candidate_pairs(sets: DataFrame, trees: range, similarity: float, nearest_on
                 i, j = i[alike], j[alike]
                 done[i] = True
                 if len(i):
-                    a, b = np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j])
-                    yield pa.record_batch([pa.array(a), pa.array(b)], ["a", "b"])
+                    i, j = np.where(ids[i] < ids[j], i, j), np.where(ids[i] < ids[j], j, i)
+                    columns = [pa.array(x) for x in (ids[i], ids[j], component[i], component[j])]
+                    yield pa.record_batch(columns, ["a", "b", "component_a", "component_b"])
 
     spark = sets.sparkSession
     rows = written(_tree_rows(sets, trees), "tree-paths")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid_out = rows.repartitionByRange(parts, "path", "id").sortWithinPartitions("path", "id")
-    return laid_out.mapInArrow(compare, "a long, b long").distinct()
+    return laid_out.mapInArrow(compare, "a long, b long, component_a long, component_b long").distinct()
 
 
 def confirmed_links(pairs: DataFrame, docs: DataFrame, words_each: int, similarity: float) -> DataFrame:
-    """The pairs (a, b) of doc_ids whose full shingle sets are similar enough."""
+    """The rows of `pairs` whose doc_ids a and b have similar enough full shingle sets."""
     percent = round(100 * similarity)
 
     @F.pandas_udf("boolean")
@@ -176,9 +179,10 @@ def confirmed_links(pairs: DataFrame, docs: DataFrame, words_each: int, similari
 
     needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary").alias("text"))
+    texts = rows_matching(texts, F.col("id"), needed)
     texts = written(texts.join(needed, "id", "left_semi"), "texts-to-confirm")
     x = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    return x.where(similar("text_a", "text_b")).select("a", "b")
+    return x.where(similar("text_a", "text_b")).select(*pairs.columns)
 
 
 def near_duplicate_groups(docs: DataFrame, words_each: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
@@ -195,12 +199,15 @@ def near_duplicate_groups(docs: DataFrame, words_each: int = SHINGLE_WORDS, simi
     usable = sets.where("n_shingles > 0 AND id IS NOT NULL")
 
     first = candidate_pairs(usable.withColumn("component", F.col("id")), range(FIRST_TREES), similarity, True)
-    links = written(confirmed_links(written(first, "pairs"), docs, words_each, similarity), "links")
-    joined = connected_components(links)
+    joined = connected_components(confirmed_links(written(first, "pairs"), docs, words_each, similarity))
     known = usable.join(joined, usable["id"] == joined["node"], "left").withColumn("component", F.coalesce("component", "id"))
+    known = written(known.select("id", "component", "n_shingles", "minwise"), "sets-so-far")
     later = candidate_pairs(known, range(FIRST_TREES, FIRST_TREES + LATER_TREES), similarity, False)
     more = confirmed_links(written(later, "pairs"), docs, words_each, similarity)
-    joined = connected_components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
+    merged = connected_components(more.select(F.col("component_a").alias("a"), F.col("component_b").alias("b")))
+    merged = merged.toDF("component", "merged")
+    joined = known.select(F.col("id").alias("node"), "component").join(merged, "component", "left")
+    joined = joined.select("node", F.coalesce("merged", "component").alias("component"))
 
     named = sets.select("digest", "id").join(joined, F.col("id") == F.col("node"), "left")
     named = named.select("digest", F.coalesce("component", "id").alias("component_id"))
