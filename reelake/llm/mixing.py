@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelake.llm.common import WORD_PATTERN, read_table
+from reelake.llm.common import WORD_PATTERN, read_table, written
 
 WEIGHTS = (3.0, 1.0, 2.0)
 SHARE = 1.5
@@ -74,7 +74,7 @@ def mix_sources(
     empty text has size 0. Rows that repeat a doc_id are documents of their own, with results
     that may differ only between themselves. The same rows and seed give the same mix.
     """
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    sized = written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document-sizes")
     step = F.floor(F.log2(F.col("size") + 1) * STEPS_PER_DOUBLING)
     noise = F.xxhash64("doc_id", F.lit(seed))
     cell = (step * CELLS_PER_STEP + F.pmod(noise, F.lit(CELLS_PER_STEP))).cast("long")
