@@ -31,7 +31,7 @@ from reelake.llm.components import connected_components
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 HASHES = 96
-SKETCH = 64
+SKETCH = HASHES
 DEPTH = 8
 # A pair of similarity 0.8 shares a path of three tokens in half of the trees, so that 16
 # trees miss about one pair in 60,000, and those of greater similarity far less often.
