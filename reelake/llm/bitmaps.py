@@ -53,4 +53,5 @@ def _known(keys: DataFrame):
     def known(hashes: pd.Series) -> pd.Series:
         return pd.Series(may_hold(shared.value, hashes.to_numpy()))
 
-    return known
+    # Spark would otherwise test the other side of a later join on the same key as well.
+    return known.asNondeterministic()
