@@ -1,13 +1,13 @@
-"""Reading the corpus tables and writing intermediate ones to shared storage."""
+"""What the text operators share: words, tables, the test fold and samples to learn from."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelake.session import checkpoint_dir
+from reelake.session import written
+
+__all__ = ["WORD_PATTERN", "in_test_fold", "labelled_sample", "read_table", "written"]
 
 # A word is a run of anything but the six ASCII white-space characters; `bytes.split()`
 # without arguments cuts at exactly the same characters.
@@ -19,20 +19,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """`df` written as Parquet to a fresh shared folder and read back.
-
-    This cuts the lineage, so that a lost executor costs one stage and not the whole job, and
-    fixes values that a second run might order differently. The folder lies under
-    `spark.checkpoint.dir`, or under the warehouse where no checkpoint folder is set.
-    """
-    spark = df.sparkSession
-    root = checkpoint_dir(spark) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_intermediate"
-    path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def in_test_fold(doc_id: Column) -> Column:
     """True for the fifth of the documents whose labels are never learned from."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
