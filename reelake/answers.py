@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelake.session import checkpoint_dir, scratch_path
 
+from reelake.plans import audience, jobs, matching
 from reelake.plans import questions as q
 from reelake.plans import reports as r
 from reelake.plans import warehouse as wh
-from reelake.plans.lake import AMAZON, NETFLIX, Lake
+from reelake.plans.lake import AMAZON, NETFLIX, Lake, RawTables
 from reelake.plans.star import Star
+from reelake.sources.sync_script import product_sync_statements, write_sync_script
 
 RAW_TABLES = ("title_lines", "rating_lines", "review_rows", "product_dim_snapshot", "time_dim_snapshot")
 
@@ -365,3 +367,41 @@ def approx_rating_date_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_heavy_products(spark: SparkSession, folder: str) -> DataFrame:
     return r.approx_heavy_products(session_lake(spark, folder).ratings)
+
+
+def reviewer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return audience.reviewer_retention(session_lake(spark, folder).ratings)
+
+
+def ratings_by_review_word(spark: SparkSession, folder: str) -> DataFrame:
+    return audience.ratings_by_review_word(session_lake(spark, folder).bronze_reviews)
+
+
+def ratings_by_film_age(spark: SparkSession, folder: str, question: str = audience.RATINGS_BY_FILM_AGE_SQL) -> DataFrame:
+    """The answer to any SQL question over the lake and star tables, by default ratings by film age."""
+    return session_star(spark, folder).sql(question)
+
+
+def link_catalogs(spark: SparkSession, folder: str) -> DataFrame:
+    return matching.link_catalogs(session_lake(spark, folder).movies)
+
+
+# ---------------------------------------------------------------- jobs that write
+
+
+def product_dim_sync_script(spark: SparkSession, folder: str) -> DataFrame:
+    """MySQL statements for the product dimension, also written as text to the scratch folder."""
+    statements = product_sync_statements(diff_product_dimension(spark, folder))
+    write_sync_script(statements, scratch_path(spark, "product-sync-script"))
+    return statements
+
+
+def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Every table built and written anew to the scratch folder, with a report of their rows."""
+    return jobs.refresh_warehouse(
+        spark,
+        RawTables.read(spark, folder),
+        f"{folder}/product_dim_snapshot.parquet",
+        f"{folder}/time_dim_snapshot.parquet",
+        scratch_path(spark, "warehouse"),
+    )

@@ -8,11 +8,13 @@ loaded, so the fact uses exactly the stored surrogate keys.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelake.plans.lake import conform_movies, conform_ratings
+from reelake.plans.lake import RawTables, conform_movies, conform_ratings
 from reelake.plans.warehouse import (
     build_calendar,
     load_rating_fact,
@@ -20,8 +22,16 @@ from reelake.plans.warehouse import (
     rating_fact_unmatched,
     upsert_product_dimension,
 )
-from reelake.sources.blocks import DEFAULT_CHUNK_LINES, block_ratings, block_rejects, tag_block_lines
+from reelake.sources.blocks import (
+    DEFAULT_CHUNK_LINES,
+    block_ratings,
+    block_rejects,
+    delivery_folder,
+    tag_block_lines,
+)
 from reelake.sources.catalog import catalog_rejects, parse_catalog
+from reelake.sources.lines import read_text_lines
+from reelake.sources.reviews import select_review_rows
 from reelake.session import written
 from reelake.sources.sinks import new_version_path, write_parquet
 
@@ -47,6 +57,22 @@ def ingest_block_ratings(
     write_parquet(block_rejects(tagged), rejects_path)
 
 
+def ingest_rating_files(
+    spark: SparkSession, paths: str | Sequence[str], bronze_path: str, rejects_path: str, allow_empty: bool = False
+) -> DataFrame:
+    """Block rating files of many delivery folders, each rating with its folder and line number.
+
+    File names may repeat between folders. Ratings and rejected lines are written; the ratings
+    are returned as written. It is an error if no file matches, unless `allow_empty`.
+    """
+    lines = written(read_text_lines(spark, paths, allow_empty=allow_empty), "numbered-lines")
+    tagged = written(tag_block_lines(lines), "tagged-lines")
+    delivery = delivery_folder(F.col("source")).alias("delivery")
+    write_parquet(block_ratings(tagged, delivery, "line_no"), bronze_path)
+    write_parquet(block_rejects(tagged, delivery), rejects_path)
+    return spark.read.parquet(bronze_path)
+
+
 def ingest_reviews(reviews: DataFrame, bronze_path: str) -> None:
     """Write the selected review rows, all columns as text, as the bronze review table."""
     write_parquet(reviews, bronze_path)
@@ -108,3 +134,35 @@ def load_star(
     write_parquet(load_rating_fact(ratings, p, t), fact_path, mode=fact_mode)
     write_parquet(rating_fact_unmatched(ratings, p, t), unmatched_path, mode=fact_mode)
     return StarPaths(product_path, time_path, fact_path, unmatched_path)
+
+
+def refresh_warehouse(
+    spark: SparkSession, raw: RawTables, product_snapshot_path: str, time_snapshot_path: str, out_root: str
+) -> DataFrame:
+    """Write all bronze, silver and star tables below `out_root`; report what each one holds.
+
+    One row per table: layer, table_name, row_count and rejected_rows, the lines or ratings
+    set aside for it, which are written with their reason. Counts come from the written
+    tables. `out_root` must not hold the snapshots that the run reads.
+    """
+    root = out_root.rstrip("/")
+    at = {name: f"{root}/{name}" for name in ("movies_netflix", "rating_amazon", "rating_netflix", "movies", "rating", "dim_tempo")}
+    rejects = {name: f"{root}/rejects/{name}" for name in ("movies_netflix", "rating_netflix")}
+    ingest_catalog(raw.title_lines, at["movies_netflix"], rejects["movies_netflix"])
+    ingest_reviews(select_review_rows(raw.review_rows), at["rating_amazon"])
+    ingest_block_ratings(raw.rating_lines, at["rating_netflix"], rejects["rating_netflix"])
+    build_silver(
+        spark, at["movies_netflix"], at["rating_netflix"], at["rating_amazon"], at["movies"], at["rating"],
+        partition_ratings_by_company=False,
+    )
+    write_parquet(build_calendar(spark), at["dim_tempo"])
+    rd = spark.read.parquet
+    star = load_star(spark, rd(at["movies"]), rd(at["rating"]), product_snapshot_path, time_snapshot_path, root)
+    at |= {"product_dim": star.product_dim, "time_dim": star.time_dim, "rating_fact": star.rating_fact}
+    rejects["rating_fact"] = star.unmatched
+    layers = ["bronze"] * 3 + ["silver"] * 3 + ["gold"] * 3
+    rows = [
+        (layer, name, rd(path).count(), rd(rejects[name]).count() if name in rejects else 0)
+        for layer, (name, path) in zip(layers, at.items())
+    ]
+    return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint, rejected_rows bigint")

@@ -165,9 +165,10 @@ class Lake:
         return block_rejects(self.tagged_block_lines)
 
     def register_views(self) -> None:
-        """Expose the silver tables as temporary views `movies` and `ratings`."""
+        """Expose the silver tables as temporary views `movies` and `ratings` (also named `rating`)."""
         self.movies.createOrReplaceTempView("movies")
-        self.ratings.createOrReplaceTempView("ratings")
+        for name in ("ratings", "rating"):
+            self.ratings.createOrReplaceTempView(name)
 
     def sql(self, text: str) -> DataFrame:
         """Run Spark SQL over the silver tables, registered as views `movies` and `ratings`."""

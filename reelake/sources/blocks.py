@@ -37,6 +37,7 @@ def _prepared(lines: DataFrame, chunk_lines: int) -> DataFrame:
 
 def _output(tagged: DataFrame, product_id) -> DataFrame:
     return tagged.select(
+        F.col("_file").alias("source"),
         "file_name",
         "line_no",
         "line",
@@ -48,8 +49,9 @@ def _output(tagged: DataFrame, product_id) -> DataFrame:
 def tag_block_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """Non-empty, non-header lines with the product id of the header above them in their file.
 
-    Output columns: file_name, line_no, line (raw), product_id (NULL for an orphan line with
-    no header above it), fields (the stripped line split on ',').
+    Output columns: source (what tells the file apart), file_name, line_no, line (raw),
+    product_id (NULL for an orphan line with no header above it), fields (the stripped line
+    split on ',').
     """
     x = _prepared(lines, chunk_lines)
     in_chunk = Window.partitionBy("_file", "_chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
@@ -74,10 +76,17 @@ def _field(i: int) -> Column:
     return strip_blanks(F.col("fields")[i])
 
 
-def block_ratings(tagged: DataFrame) -> DataFrame:
-    """Accepted data lines as bronze ratings: four text columns, each field stripped."""
+def delivery_folder(source: Column) -> Column:
+    """The name of the folder that holds a file, from the file's path as Spark reports it."""
+    name = F.regexp_extract(source, "([^/]+)/[^/]+$", 1)
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
+def block_ratings(tagged: DataFrame, *extra: Column | str) -> DataFrame:
+    """Accepted data lines as bronze ratings: `extra`, then four text columns, each field stripped."""
     ok = tagged.where(F.col("product_id").isNotNull() & (F.size("fields") == 3))
     return ok.select(
+        *extra,
         "product_id",
         _field(0).alias("customer_id"),
         _field(1).alias("star_rating"),
@@ -85,7 +94,7 @@ def block_ratings(tagged: DataFrame) -> DataFrame:
     )
 
 
-def block_rejects(tagged: DataFrame) -> DataFrame:
+def block_rejects(tagged: DataFrame, file: Column | str = "file_name") -> DataFrame:
     """Rejected data lines: 'orphan' with no header above in the file, else 'field_count'."""
     reason = F.when(F.col("product_id").isNull(), "orphan").when(F.size("fields") != 3, "field_count")
-    return tagged.select("file_name", "line_no", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return tagged.select(file, "line_no", "line", reason.alias("reason")).where(F.col("reason").isNotNull())

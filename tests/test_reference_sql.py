@@ -5,11 +5,13 @@ from __future__ import annotations
 import pytest
 
 from reelake import answers as A
+from reelake.plans import audience as V
 from reelake.plans import lake as L
 from reelake.plans import questions as Q
 from reelake.plans import reports as R
 from reelake.plans import warehouse as W
 from reelake.plans.sqltext import compose
+from reelake.sources.sync_script import PRODUCT_DIM_SYNC_SQL
 from tests.conftest import duck_rows, norm_rows
 
 LAKE = (L.LAKE_TABLES_SQL,)
@@ -92,6 +94,10 @@ CASES = {
     "ratings_by_weekday": (A.ratings_by_weekday, R.RATINGS_BY_WEEKDAY_SQL, STAR),
     "quarterly_average_rating": (A.quarterly_average_rating, R.QUARTERLY_AVERAGE_RATING_SQL, STAR),
     "top_titles_per_review_year": (A.top_titles_per_review_year, R.TOP_TITLES_PER_REVIEW_YEAR_SQL, STAR),
+    "reviewer_retention": (A.reviewer_retention, V.REVIEWER_RETENTION_SQL, LAKE),
+    "ratings_by_review_word": (A.ratings_by_review_word, V.RATINGS_BY_REVIEW_WORD_SQL, LAKE),
+    "ratings_by_film_age": (A.ratings_by_film_age, V.RATINGS_BY_FILM_AGE_SQL, STAR),
+    "product_dim_sync_script": (A.product_dim_sync_script, PRODUCT_DIM_SYNC_SQL, STAR),
 }
 
 # The tables with NULLs, repeats and repeated keys: every query again.
