@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelake.session import written
@@ -27,13 +27,23 @@ def in_test_fold(doc_id: Column) -> Column:
 def labelled_sample(docs: DataFrame, label: str, per_class: int) -> list[tuple[str, object]]:
     """(text, label) of at most `per_class` documents of each label, chosen by a hash.
 
-    `docs` holds doc_id, text and the label column; rows without a text or label are left out.
-    Ids are chosen first, so that only the chosen texts move. The sample is meant to fit a
-    model on Spark's driver: its size depends on `per_class` and not on the corpus.
+    `docs` holds doc_id, text and the label column; rows without a text, label or doc_id are
+    left out, and rows that share both id and label give one example. The sample is meant to
+    fit a model on Spark's driver: its size depends on `per_class` and not on the corpus.
     """
     usable = docs.where(F.col(label).isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull())
-    order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = usable.select("doc_id", label).withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= per_class)
-    chosen = [r.doc_id for r in ids.select("doc_id").collect()]
-    rows = usable.where(F.col("doc_id").isin(chosen)).select("doc_id", "text", label).collect() if chosen else []
-    return [(r.text, r[label]) for r in sorted(rows, key=lambda r: (r.doc_id, r.text))]
+    ids = written(usable.select("doc_id", label).distinct(), "labelled-ids")
+    # The wanted ids are those with the least hashes. A limit that follows from the label's
+    # count lets through a few more (six standard deviations), so no task ranks a whole label.
+    counts = ids.groupBy(label).agg(F.count(F.lit(1)).alias("_rows"))
+    place = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
+    limit = per_class + 6 * per_class**0.5 + 20
+    low = ids.join(F.broadcast(counts), label).where(place * F.col("_rows") <= limit)
+    by_label: dict[object, list] = {}
+    for r in low.select("doc_id", label, F.xxhash64("doc_id").alias("_hash")).collect():
+        by_label.setdefault(r[label], []).append((r._hash, r.doc_id))
+    chosen = {(doc_id, value) for value, found in by_label.items() for _, doc_id in sorted(found)[:per_class]}
+    if not chosen:
+        return []
+    texts = usable.where(F.col("doc_id").isin([doc_id for doc_id, _ in chosen])).groupBy("doc_id", label).agg(F.min("text").alias("text"))
+    return [(r.text, r[label]) for r in sorted(texts.collect(), key=lambda r: (r.doc_id, r.text)) if (r.doc_id, r[label]) in chosen]

@@ -183,7 +183,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", na
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from labels outside the test fold."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    labels = read_table(spark, folder, "labels").where(~in_test_fold(F.col("doc_id"))).select("doc_id", "toxic")
+    labels = read_table(spark, folder, "labels").where(~in_test_fold(F.col("doc_id"))).select("doc_id", "toxic").distinct()
     model = train_toxicity_model(labelled_sample(docs.join(labels, "doc_id"), "toxic", DOCS_PER_LABEL))
     found = score_toxicity(docs, model)
     return found.select(
