@@ -32,6 +32,36 @@ def test_named_and_full_licences(spark):
     ) == [["CC-BY-NC-4.0"], ["MIT", "All-Rights-Reserved"], ["MIT"], [], ["MIT"]]
 
 
+def test_every_sentence_is_found_as_it_is_written(spark):
+    entries = [(name, sentence) for name, variants in SENTENCES.items() for sentence in variants]
+    rows = find_licenses(documents(spark, [f"See the license.\n\n{s}\n\nMore text." for _, s in entries])).orderBy("doc_id").collect()
+    assert [(e, r.license_sentences) for e, r in zip(entries, rows)] == [(e, [e[0]]) for e in entries]
+
+
+def test_tags_and_notices_of_source_files(spark):
+    notice = """/* A tool.
+ *
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+ * GNU General Public License for more details.
+ */"""
+    older = notice.replace("software:", "software;").replace("Foundation, either version 3", "Foundation; either version 2")
+    assert licenses(
+        spark,
+        notice,
+        older,
+        "// Copyright A. Person\n// SPDX-License-Identifier: MIT\nint x;",
+        "# SPDX-License-Identifier: (MIT OR Apache-2.0) AND MPL-2.0\nx = 1",
+        "/* SPDX-License-Identifier: GPL-2.0 WITH Linux-syscall-note */\nint x;",
+    ) == [["GPL-3.0"], ["GPL-2.0"], ["MIT"], ["Apache-2.0", "MIT", "MPL-2.0"], ["GPL-2.0"]]
+
+
 def test_sentences_must_come_in_order(spark):
     grant, notice = MIT.split("\n\n")[1:]
     assert licenses(spark, f"{notice}\n\n{grant}") == [[]]
