@@ -2,9 +2,9 @@
 
 A gear hash rolls over the bytes of a text; where it falls below a limit at a word's end, a
 chunk ends. Cuts depend only on the few bytes before them, so a passage is cut alike wherever
-it stands, and an insertion moves no cut but its own. Chunks are compared by digest. A run of
-chunks that an earlier document holds as well is removed when it is long enough to be a
-passage and not a common phrase.
+it stands, and an insertion moves no cut but its own. Adjoining chunks that together are long
+enough to be a passage, and not a common phrase, form a window. Windows are compared by digest:
+what is removed lies in a window that one earlier document holds as a whole.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from reelake.llm.common import read_table, written
 WORDS_PER_CHUNK = 5
 MIN_WORDS = 12
 _GEAR = np.random.default_rng(5).integers(0, 1 << 32, 256, dtype=np.uint32)
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -43,8 +45,30 @@ def chunk_starts(text: bytes, words_per_chunk: int = WORDS_PER_CHUNK) -> np.ndar
     return np.concatenate([[0], np.flatnonzero(may_cut & low[:-1]) + 1, [len(b)]])
 
 
-def _chunks(texts: pa.Array, words_per_chunk: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(row, start, end, digest) of every chunk of a column of texts."""
+def _windows(chunks: np.ndarray, at: np.ndarray, words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first chunk, chunk after the last, digest) of the shortest runs of chunks with enough words.
+
+    `words` counts the words before each cut `at`. There is a window from each chunk on and one
+    up to each chunk, so that a repeated run is covered to both of its ends. Scripts that part
+    no words count eight bytes as one.
+    """
+    n = len(chunks)
+    edge = np.arange(n + 1)
+    end = np.minimum(np.searchsorted(words, words + min_words), np.searchsorted(at, at + 8 * min_words))
+    start = np.maximum(np.searchsorted(words, words - min_words, "right"), np.searchsorted(at, at - 8 * min_words, "right")) - 1
+    pairs = np.concatenate([(edge * (n + 1) + end)[end <= n], (start * (n + 1) + edge)[start >= 0]])
+    first, after = np.divmod(np.unique(pairs), n + 1)
+    # A polynomial of the chunks' digests, read off its running sums.
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(chunks * _powers(_BASE, n), dtype=np.uint64)])
+    return first, after, (sums[after] - sums[first]) * _powers(_INVERSE, n + 1)[first]
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n, base, np.uint64)]), dtype=np.uint64)[:n]
+
+
+def _text_windows(texts: pa.Array, min_words: int, words_per_chunk: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(row, start, end, digest) of every window of a column of texts."""
     rows, starts, ends, digests = [], [], [], []
     for i, text in enumerate(texts):
         text = text.as_py()
@@ -52,12 +76,16 @@ def _chunks(texts: pa.Array, words_per_chunk: int) -> tuple[np.ndarray, np.ndarr
             continue
         at = chunk_starts(text, words_per_chunk)
         cuts = at.tolist()
-        digests += [xxhash.xxh64_intdigest(text[a:b].strip()) for a, b in zip(cuts, cuts[1:])]
-        rows.append(np.full(len(at) - 1, i))
-        starts.append(at[:-1])
-        ends.append(at[1:])
+        chunks = np.array([xxhash.xxh64_intdigest(text[a:b].strip()) for a, b in zip(cuts, cuts[1:])], np.uint64)
+        space = _SPACE[np.frombuffer(text, np.uint8)]
+        word_starts = np.flatnonzero(~space & np.concatenate([[True], space[:-1]]))
+        first, after, digest = _windows(chunks, at, np.searchsorted(word_starts, at), min_words)
+        rows.append(np.full(len(first), i))
+        starts.append(at[first])
+        ends.append(at[after])
+        digests.append(digest.view(np.int64))
     join = lambda parts: np.concatenate(parts) if parts else np.zeros(0, np.int64)
-    return join(rows), join(starts), join(ends), np.array(digests, np.uint64).view(np.int64)
+    return join(rows), join(starts), join(ends), join(digests)
 
 
 def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS, words_per_chunk: int = WORDS_PER_CHUNK) -> DataFrame:
@@ -68,46 +96,41 @@ def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS, words_per_chunk:
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, _, _, digest = _chunks(batch.column(1), words_per_chunk)
+            row, _, _, digest = _text_windows(batch.column(1), min_words, words_per_chunk)
             yield pa.record_batch([pa.array(digest), batch.column(0).take(pa.array(row))], ["digest", "doc_id"])
 
     holders = rows.select("doc_id", "text").mapInArrow(digests, "digest long, doc_id long").groupBy("digest")
     repeated = holders.agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    repeated = written(repeated.select("digest", "first"), "repeated-chunks")
+    repeated = written(repeated.select("digest", "first"), "repeated-windows")
     shared = docs.sparkSession.sparkContext.broadcast(key_bitmap(repeated.select("digest")))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, start, end, digest = _chunks(batch.column(2), words_per_chunk)
+            row, start, end, digest = _text_windows(batch.column(2), min_words, words_per_chunk)
             some = may_hold(shared.value, digest)
             row = pa.array(row[some])
-            texts = batch.column(2)
-            words = [len(texts[i].as_py()[a:b].split()) for i, a, b in zip(row.to_pylist(), start[some].tolist(), end[some].tolist())]
-            columns = [pa.array(digest[some]), batch.column(0).take(row), batch.column(1).take(row), pa.array(start[some]), pa.array(end[some]), pa.array(words, pa.int64())]
-            yield pa.record_batch(columns, ["digest", "doc_id", "text_hash", "start", "end", "words"])
+            columns = [pa.array(digest[some]), batch.column(0).take(row), batch.column(1).take(row), pa.array(start[some]), pa.array(end[some])]
+            yield pa.record_batch(columns, ["digest", "doc_id", "text_hash", "start", "end"])
 
     @F.pandas_udf("array<struct<start: long, end: long>>")
-    def long_runs(chunks: pd.Series) -> pd.Series:
-        return pd.Series([_long_runs(c, min_words) for c in chunks])
+    def joined(windows: pd.Series) -> pd.Series:
+        return pd.Series([_joined(w) for w in windows])
 
-    found = rows.mapInArrow(candidates, "digest long, doc_id long, text_hash long, start long, end long, words long")
+    found = rows.mapInArrow(candidates, "digest long, doc_id long, text_hash long, start long, end long")
     found = found.join(repeated, "digest").where("doc_id > first")
-    chunks = found.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "end", "words")).alias("chunks"))
-    return chunks.select("doc_id", "text_hash", long_runs("chunks").alias("spans")).where(F.size("spans") > 0)
+    windows = found.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("windows"))
+    return windows.select("doc_id", "text_hash", joined("windows").alias("spans"))
 
 
-def _long_runs(chunks: list, min_words: int) -> list[dict[str, int]]:
-    """Adjoining chunks as one span, where together they hold enough words.
-
-    Scripts that part no words count eight bytes as one.
-    """
-    runs: list[list[int]] = []
-    for start, end, words in sorted((c["start"], c["end"], c["words"]) for c in chunks):
-        if runs and runs[-1][1] == start:
-            runs[-1][1:] = [end, runs[-1][2] + words]
+def _joined(windows: list) -> list[dict[str, int]]:
+    """Windows that overlap or adjoin as one span."""
+    spans: list[list[int]] = []
+    for start, end in sorted((w["start"], w["end"]) for w in windows):
+        if spans and spans[-1][1] >= start:
+            spans[-1][1] = max(spans[-1][1], end)
         else:
-            runs.append([start, end, words])
-    return [{"start": a, "end": b} for a, b, words in runs if max(words, (b - a) // 8) >= min_words]
+            spans.append([start, end])
+    return [{"start": a, "end": b} for a, b in spans]
 
 
 def cut_repeated_passages(

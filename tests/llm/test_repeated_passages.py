@@ -50,6 +50,26 @@ def test_exact_copies_go_whole_and_short_phrases_stay(spark):
     assert [r.cut.text for r in rows] == [text, "", texts[2], texts[3]]
 
 
+def test_text_of_phrases_from_many_documents_stays_whole(spark):
+    rng = random.Random(4)
+    texts, phrases = [prose(rng, 60) for _ in range(40)], []
+    for text in map(str.encode, texts):
+        cuts = R.chunk_starts(text).tolist()
+        phrases.append(max((text[a:b] for a, b in zip(cuts, cuts[1:]) if b - a < 60), key=len).decode().strip())
+    texts.append(" ".join(phrases))
+    rows = R.cut_repeated_passages(documents(spark, texts)).collect()
+    assert all(r.cut.text == r.text for r in rows)
+
+
+def test_a_repeated_run_goes_to_both_of_its_ends():
+    rng = random.Random(5)
+    text = prose(rng, 200).encode()
+    for n in (12, 13, 20, 200):
+        part = b" ".join(text.split()[:n])
+        _, start, end, _ = R._text_windows(R.pa.array([part]), 12, 5)
+        assert R._joined([{"start": a, "end": b} for a, b in zip(start, end)]) == [{"start": 0, "end": len(part)}]
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     out = R.cut_repeated_passages(docs)
