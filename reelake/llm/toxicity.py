@@ -4,8 +4,9 @@ A lexicon of insults is learned from labelled documents: words and word beginnin
 far more often in toxic ones. Small weighted transducers read the classes of the words of a
 clause: one each for insults, threats, their target, negation and reported speech. Composed,
 they form one machine that weighs an insult by what stands around it: more when aimed at
-someone, less when negated or when somebody's words are reported. A logistic curve fitted to
-the labels turns the weight of all matched clauses into a score.
+someone, less when negated or when somebody's words are reported. A threat aimed at someone has
+a weight of its own, with or without an insult. A logistic curve fitted to the labels turns the
+weight of all matched clauses into a score.
 """
 
 from __future__ import annotations
@@ -30,25 +31,48 @@ PREFIXES = (4, 5, 6, 7)
 # Least likelihood ratio statistic and log odds of a lexicon entry. With a hundred thousand
 # candidate words, chance alone passes the first about once in a hundred samples.
 LEAST_EVIDENCE, LEAST_ODDS = 28.0, 2.0
+# Before any label speaks, a threat weighs like a usual insult; that counts as so many documents.
+THREAT_PRIOR_DOCS = 5
 
 # Classes that a word can have besides "insult", which is learned. Short everyday lists in
 # English, German, French and Spanish.
 CLASSES: dict[str, str] = {
     "threat": "kill hurt destroy beat burn attack umbringen töten schlagen tuer frapper matar golpear",
-    "target": "you your you're they them he she du dich dein ihr euch tu toi vous vos tú te usted ustedes",
+    "target": "you your you're they them he she du dein ihr tu toi vos tú usted ustedes",
+    "object": "dich euch vous te",  # targets that stand before the verb
     "negation": "not never isn't aren't wasn't don't nicht kein keine nie pas jamais nunca jamás",
     "report": "said says wrote claimed called quoted reported sagte schrieb disait écrit dijo escribió",
 }
-SYMBOLS = ("other", "insult", "threat", "target", "negation", "report")
+SYMBOLS = ("other", "insult", "threat", "target", "object", "negation", "report")
 
 # A transducer: state -> symbol -> (next state, factor). Symbols left out keep the state and
 # weigh 1. The factor applies to the weight of the word just read.
 Transducer = dict[int, dict[str, tuple[int, float]]]
 INSULT: Transducer = {0: {"insult": (1, 1.0)}, 1: {"insult": (1, 1.25)}}
 THREAT: Transducer = {0: {"threat": (1, 1.0)}, 1: {"insult": (0, 1.5)}}
-TARGET: Transducer = {0: {"target": (1, 1.0)}, 1: {"insult": (1, 1.5), "target": (1, 1.0)}}
-NEGATION: Transducer = {0: {"negation": (2, 1.0)}, 2: {"insult": (0, 0.5), "other": (1, 1.0)}, 1: {"insult": (0, 0.5), "other": (0, 1.0)}}
-REPORT: Transducer = {0: {"report": (1, 1.0)}, 1: {"insult": (1, 0.6)}}
+TARGET: Transducer = {
+    0: {"target": (1, 1.0), "object": (1, 1.0)},
+    1: {"insult": (1, 1.5)},
+}
+NEGATION: Transducer = {
+    0: {"negation": (2, 1.0)},
+    2: {"insult": (0, 0.5), "other": (1, 1.0), "threat": (2, 0.5), "target": (2, 0.5), "object": (2, 0.5)},
+    1: {"insult": (0, 0.5), "other": (0, 1.0), "threat": (1, 0.5), "target": (1, 0.5), "object": (1, 0.5)},
+}
+REPORT: Transducer = {
+    0: {"report": (1, 1.0)},
+    1: {"insult": (1, 0.6), "threat": (1, 0.6), "target": (1, 0.6), "object": (1, 0.6)},
+}
+# Only the word that completes an aimed threat keeps its weight: a target after the threat with
+# at most one word between, or a threat after an object with at most two.
+AIMED: Transducer = {
+    0: {"threat": (1, 0.0), "target": (0, 0.0), "object": (3, 0.0)},
+    1: {"threat": (1, 0.0), "target": (0, 1.0), "object": (0, 1.0), "other": (2, 1.0)},
+    2: {"threat": (1, 0.0), "target": (0, 1.0), "object": (0, 1.0), "other": (0, 1.0)},
+    3: {"threat": (0, 1.0), "target": (3, 0.0), "object": (3, 0.0), "other": (4, 1.0)},
+    4: {"threat": (0, 1.0), "target": (4, 0.0), "object": (3, 0.0), "other": (5, 1.0)},
+    5: {"threat": (0, 1.0), "target": (5, 0.0), "object": (3, 0.0), "other": (0, 1.0)},
+}
 
 _WORD = re.compile(rb"[^\x00-\x26\x28-\x40\x5B-\x60\x7B-\x7F]+|[.!?;:\n]")
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -65,9 +89,10 @@ def compose(*machines: Transducer) -> dict[tuple[tuple[int, ...], str], tuple[tu
     return table
 
 
-GRAMMAR = compose(INSULT, THREAT, TARGET, NEGATION, REPORT)
-START = (0,) * 5
+GRAMMAR = compose(INSULT, THREAT, TARGET, NEGATION, REPORT, AIMED)
+START = (0,) * 6
 KNOWN_WORDS = {w.encode(): c for c, words in CLASSES.items() for w in words.split()}
+THREAT_HEADS = frozenset(w.encode()[:4] for w in CLASSES["threat"].split())
 
 
 @dataclass
@@ -75,10 +100,11 @@ class ToxicityModel:
     lexicon: dict[bytes, float]  # whole words, and beginnings marked by a final *
     slope: float = 1.0
     intercept: float = -4.0
+    threat: float = 4.0  # weight of an aimed threat
     heads: frozenset[bytes] = field(default_factory=frozenset)
 
     def __post_init__(self) -> None:
-        self.heads = frozenset(w.rstrip(b"*")[:4] for w in self.lexicon)
+        self.heads = frozenset(w.rstrip(b"*")[:4] for w in self.lexicon) | (THREAT_HEADS if self.threat else frozenset())
 
     def insult_weight(self, word: bytes) -> float:
         """Weight of the longest lexicon entry that fits a word; 0 without one."""
@@ -100,7 +126,7 @@ class ToxicityModel:
             insult = self.insult_weight(word)
             symbol = "insult" if insult else KNOWN_WORDS.get(word, "other")
             state, factor = GRAMMAR[state, symbol]
-            weight += insult * factor
+            weight += (insult or (self.threat if symbol in ("threat", "target", "object") else 0.0)) * factor
             words.append(word)
         return found
 
@@ -148,11 +174,26 @@ def learn_lexicon(toxic: Iterable[str], clean: Iterable[str]) -> dict[bytes, flo
     return lexicon
 
 
+def threat_weight(lexicon: dict[bytes, float], toxic: Iterable[str], clean: Iterable[str]) -> float:
+    """Log odds of a toxic document given an aimed threat; 0 where threats speak for clean ones.
+
+    Copies of a text count once. Without threats in the texts it is a usual insult's weight.
+    """
+    usual = float(np.median([*lexicon.values()])) if lexicon else LEAST_ODDS
+    prior = THREAT_PRIOR_DOCS / (1 + math.exp(-usual))
+    threats = ToxicityModel({}, threat=1.0)
+    toxic, clean = _one_of_each(toxic), _one_of_each(clean)
+    a, b = (sum(bool(threats.clauses(t.encode("utf-8", "replace"))) for t in texts) for texts in (toxic, clean))
+    return max(0.0, math.log((a + prior) / (b * len(toxic) / max(1, len(clean)) + THREAT_PRIOR_DOCS - prior)))
+
+
 def train_toxicity_model(sample: list[tuple[str, int]]) -> ToxicityModel:
     """Fit lexicon and score curve on (text, 0 or 1). An empty sample gives low scores only."""
-    model = ToxicityModel(learn_lexicon([x for x, y in sample if y == 1], [x for x, y in sample if y != 1]))
-    if len({y for _, y in sample}) < 2:
-        return model
+    toxic, clean = [x for x, y in sample if y == 1], [x for x, y in sample if y != 1]
+    lexicon = learn_lexicon(toxic, clean)
+    if not toxic or not clean:
+        return ToxicityModel(lexicon, threat=0.0)
+    model = ToxicityModel(lexicon, threat=threat_weight(lexicon, toxic, clean))
     x = np.array([math.log1p(sum(w for _, w in model.clauses(t.encode("utf-8", "replace")))) for t, _ in sample])
     y = np.array([float(label == 1) for _, label in sample])
     a, b = 1.0, 0.0
@@ -163,7 +204,7 @@ def train_toxicity_model(sample: list[tuple[str, int]]) -> ToxicityModel:
         hessian = np.array([[(v * x * x).sum() + 0.5, (v * x).sum()], [(v * x).sum(), v.sum() + 0.05]])
         step = np.linalg.solve(hessian, gradient)
         a, b = a - step[0], b - step[1]
-    return ToxicityModel(model.lexicon, float(a), float(b))
+    return ToxicityModel(lexicon, float(a), float(b), model.threat)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", name: str = "toxicity") -> DataFrame:

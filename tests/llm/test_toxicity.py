@@ -25,6 +25,18 @@ def test_context_changes_the_weight_of_an_insult():
     assert [c for c, _ in model.clauses(b"Good day. Some IDIOTS here! Bye.")] == [b"some idiots here"]
 
 
+def test_a_threat_needs_no_insult():
+    # The sentences are made up for the test.
+    toxic = [f"word{i} badword text{i}" for i in range(40)]
+    clean = [f"word{i} fine text{i * 5}" for i in range(200)]
+    model = X.train_toxicity_model([(t, 1) for t in toxic] + [(t, 0) for t in clean])
+    score = lambda text: model.score(model.clauses(text.encode()))
+    assert min(map(score, ["I will kill you.", "Ich werde dich töten.", "Je vais te tuer.", "Te voy a matar."])) >= 0.5
+    assert score("I will not kill you.") < score("I will kill you.") > score("He said I will kill you.")
+    assert score("They kill time.") == score("You beat the record.") == score("A fine day.") < 0.5
+    assert X.threat_weight({}, toxic, [f"{t} and beat them" for t in clean]) == 0
+
+
 def test_lexicon_ignores_copies():
     toxic = [f"word{i} other{i * 7} badword text{i}" for i in range(40)] + ["copied strange sentence here"] * 40
     clean = [f"word{i} other{i * 3} fine text{i * 5}" for i in range(200)]
