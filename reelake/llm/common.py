@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelake.session import written
 
-__all__ = ["WORD_PATTERN", "in_test_fold", "labelled_sample", "read_table", "written"]
+__all__ = ["WORD_PATTERN", "in_test_fold", "labelled_sample", "most_frequent", "read_table", "written"]
 
 # A word is a run of anything but the six ASCII white-space characters; `bytes.split()`
 # without arguments cuts at exactly the same characters.
@@ -47,3 +47,18 @@ def labelled_sample(docs: DataFrame, label: str, per_class: int) -> list[tuple[s
         return []
     texts = usable.where(F.col("doc_id").isin([doc_id for doc_id, _ in chosen])).groupBy("doc_id", label).agg(F.min("text").alias("text"))
     return [(r.text, r[label]) for r in sorted(texts.collect(), key=lambda r: (r.doc_id, r.text)) if (r.doc_id, r[label]) in chosen]
+
+
+def most_frequent(counted: DataFrame, limit: int) -> DataFrame:
+    """The rows with the greatest `n`, at most `limit`; rows of similar `n` are taken or left together.
+
+    Counts are grouped on a scale of eight steps for each doubling, so no task ranks the rows.
+    """
+    step = F.floor(F.log2("n") * 8)
+    least, taken = None, 0
+    for r in sorted(counted.groupBy(step.alias("step")).count().collect(), key=lambda r: -r.step):
+        taken += r["count"]
+        if taken > limit:
+            break
+        least = r.step
+    return counted.where(F.lit(False) if least is None else step >= least)
