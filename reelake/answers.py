@@ -9,10 +9,11 @@ answer as a DataFrame; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelake.session import checkpoint_dir, scratch_path
+from reelake.session import checkpoint_dir, scratch_path, written
 
-from reelake.plans import audience, jobs, matching
+from reelake.plans import affinity, audience, history, jobs, matching, trends
 from reelake.plans import questions as q
 from reelake.plans import reports as r
 from reelake.plans import warehouse as wh
@@ -382,6 +383,32 @@ def ratings_by_film_age(spark: SparkSession, folder: str, question: str = audien
     return session_star(spark, folder).sql(question)
 
 
+def titles_liked_together(spark: SparkSession, folder: str) -> DataFrame:
+    return affinity.liked_together(session_lake(spark, folder).ratings)
+
+
+def audience_overlap(spark: SparkSession, folder: str, pairs: DataFrame | None = None) -> DataFrame:
+    """Reviewers that products share, for (company, product_id, other_id) or the most rated ones.
+
+    The summaries of one provider's ratings are stored first, those of the others are merged in,
+    and the pairs are answered from the merged ones alone.
+    """
+    ratings = session_lake(spark, folder).ratings
+    stored = written(affinity.audience_summaries(ratings.where(ratings["company"] == NETFLIX)), "audiences")
+    arrived = affinity.audience_summaries(ratings.where(ratings["company"] != NETFLIX))
+    summaries = written(affinity.merge_summaries(stored, arrived), "audiences")
+    return affinity.shared_audience(summaries, pairs or affinity.most_rated_pairs(summaries))
+
+
+def rating_levels(spark: SparkSession, folder: str) -> DataFrame:
+    s = session_star(spark, folder)
+    return trends.rating_levels(s.rating_fact, s.product_dim, s.time_dim)
+
+
+def rating_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.rating_bursts(session_lake(spark, folder).ratings)
+
+
 def link_catalogs(spark: SparkSession, folder: str) -> DataFrame:
     return matching.link_catalogs(session_lake(spark, folder).movies)
 
@@ -396,6 +423,22 @@ def product_dim_sync_script(spark: SparkSession, folder: str) -> DataFrame:
     return statements
 
 
+def product_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every title that Amazon products have had, with the ratings of its time.
+
+    The latest catalog delivery is added to the stored history of the earlier ones. The history
+    and the ratings with their version are written to the scratch folder.
+    """
+    reviews = history.dated_reviews(session_lake(spark, folder).bronze_reviews)
+    deliveries = written(history.monthly_deliveries(reviews), "catalog-deliveries")
+    latest = deliveries.agg(F.max("delivered")).first()[0]
+    stored = spark.createDataFrame([], history.HISTORY)
+    for arrived in (F.col("delivered") < F.lit(latest), F.col("delivered") == F.lit(latest)):
+        stored = written(history.extend_history(stored, deliveries.where(arrived)), "product-history")
+    versioned = written(history.with_valid_version(reviews, stored), "versioned-ratings")
+    return history.version_counts(stored, versioned)
+
+
 def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Every table built and written anew to the scratch folder, with a report of their rows."""
     return jobs.refresh_warehouse(

@@ -5,10 +5,13 @@ from __future__ import annotations
 import pytest
 
 from reelake import answers as A
+from reelake.plans import affinity as Y
 from reelake.plans import audience as V
+from reelake.plans import history as H
 from reelake.plans import lake as L
 from reelake.plans import questions as Q
 from reelake.plans import reports as R
+from reelake.plans import trends as T
 from reelake.plans import warehouse as W
 from reelake.plans.sqltext import compose
 from reelake.sources.sync_script import PRODUCT_DIM_SYNC_SQL
@@ -97,6 +100,10 @@ CASES = {
     "reviewer_retention": (A.reviewer_retention, V.REVIEWER_RETENTION_SQL, LAKE),
     "ratings_by_review_word": (A.ratings_by_review_word, V.RATINGS_BY_REVIEW_WORD_SQL, LAKE),
     "ratings_by_film_age": (A.ratings_by_film_age, V.RATINGS_BY_FILM_AGE_SQL, STAR),
+    "titles_liked_together": (A.titles_liked_together, Y.LIKED_TOGETHER_SQL, LAKE),
+    "rating_levels": (A.rating_levels, T.RATING_LEVELS_SQL, STAR),
+    "rating_bursts": (A.rating_bursts, T.RATING_BURSTS_SQL, LAKE),
+    "product_history": (A.product_history, H.PRODUCT_HISTORY_SQL, LAKE),
     "product_dim_sync_script": (A.product_dim_sync_script, PRODUCT_DIM_SYNC_SQL, STAR),
 }
 
