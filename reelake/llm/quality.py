@@ -8,8 +8,8 @@ rule costs, reads only the stored bits.
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Callable, Iterable
+import re
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,6 +22,9 @@ from reelake.llm.common import read_table
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_doubled_words")
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 5
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+_BLANK = re.compile(rb"[\x09-\x0D\x20]")
+_PIECE = 1 << 20
 
 # Rule name -> what fails it, given the struct of measurements. A rule's bit is its place in
 # this table, so new rules are added at the end.
@@ -42,34 +45,53 @@ POLICIES: dict[str, tuple[str, ...]] = {
 DEFAULT_POLICY = "v2"
 
 
-def _repeated_words(words: list[bytes]) -> int:
-    """Words that lie in a 5-word window found at least twice in the text."""
-    windows = list(zip(*(words[i:] for i in range(WINDOW))))
-    if len(set(windows)) == len(windows):
+def _repeated_words(words: np.ndarray) -> int:
+    """Words, given as hashes, that lie in a 5-word window found at least twice in the text."""
+    n = len(words) - WINDOW + 1
+    if n < 2:
         return 0
-    seen: dict[tuple, int] = {}
+    windows = words[:n]
+    for i in range(1, WINDOW):
+        windows = windows * _ODD + words[i : i + n]
+        windows ^= windows >> np.uint64(29)
+    in_order = np.sort(windows)
+    repeated = in_order[1:][in_order[1:] == in_order[:-1]]
+    if not len(repeated):
+        return 0
+    starts = np.flatnonzero(np.isin(windows, repeated))
     covered = np.zeros(len(words), bool)
-    for i, w in enumerate(windows):
-        first = seen.setdefault(w, i)
-        if first != i:
-            covered[first : first + WINDOW] = True
-            covered[i : i + WINDOW] = True
+    for i in range(WINDOW):
+        covered[starts + i] = True
     return int(covered.sum())
 
 
+def _pieces(text: bytes) -> Iterator[bytes]:
+    """A text in pieces of about a megabyte that cut no word."""
+    at = 0
+    while at < len(text):
+        end = _BLANK.search(text, at + _PIECE)
+        end = end.start() if end else len(text)
+        yield text[at:end]
+        at = end
+
+
 def _measure(text: bytes | None) -> tuple[int, ...]:
-    text = text or b""
-    words = text.split()
-    joined = np.frombuffer(b"".join(words), np.uint8)
-    lines = [line for line in text.split(b"\n") if line.split()]
+    text, hashes, word_chars = text or b"", [np.zeros(0, np.uint64)], 0
+    for piece in _pieces(text):
+        words = piece.split()
+        joined = np.frombuffer(b"".join(words), np.uint8)
+        word_chars += int(np.count_nonzero((joined & 0xC0) != 0x80))
+        hashes.append(np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64))
+    words = np.concatenate(hashes)
+    lines = [line for line in text.split(b"\n") if line and not line.isspace()]
     return (
         len(words),
-        int(np.count_nonzero((joined & 0xC0) != 0x80)),
+        word_chars,
         len(text) - len(text.translate(None, SYMBOLS)),
         len(lines),
         len(lines) - len(set(lines)),
         _repeated_words(words),
-        sum(map(operator.eq, words, words[1:])),
+        int(np.count_nonzero(words[1:] == words[:-1])),
     )
 
 
