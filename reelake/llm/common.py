@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelake.session import written
 
-__all__ = ["WORD_PATTERN", "in_test_fold", "labelled_sample", "most_frequent", "read_table", "written"]
+__all__ = ["WORD_PATTERN", "free_name", "in_test_fold", "labelled_sample", "most_frequent", "read_table", "written"]
 
 # A word is a run of anything but the six ASCII white-space characters; `bytes.split()`
 # without arguments cuts at exactly the same characters.
@@ -19,6 +19,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """`name`, with underscores added until no column of `df` has it, in any letter case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def in_test_fold(doc_id: Column) -> Column:
     """True for the fifth of the documents whose labels are never learned from."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelake.llm.common import WORD_PATTERN, read_table, written
+from reelake.llm.common import WORD_PATTERN, free_name, read_table, written
 
 WEIGHTS = (3.0, 1.0, 2.0)
 SHARE = 1.5
@@ -101,11 +101,14 @@ def mix_sources(
 def repeat_documents(docs: DataFrame, **settings) -> DataFrame:
     """The mixed documents: each row of `docs` as often as the mix takes it, numbered by `copy`.
 
-    `settings` are those of `mix_sources`. Rows that share a doc_id are taken equally often.
+    `settings` are those of `mix_sources`. Rows that share a doc_id are taken equally often. A
+    column `copy` that `docs` has from an earlier mix is replaced.
     """
-    mix = mix_sources(docs, **settings).groupBy(F.col("doc_id").alias("_mixed_id")).agg(F.max("copies").alias("_copies"))
-    joined = docs.join(mix.where("_copies > 0"), F.col("doc_id").eqNullSafe(F.col("_mixed_id")))
-    return joined.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("copy"))
+    copies, mixed_id = free_name(docs, "_copies"), free_name(docs, "_mixed_id")
+    mix = mix_sources(docs, **settings).groupBy(F.col("doc_id").alias(mixed_id)).agg(F.max("copies").alias(copies))
+    joined = docs.join(mix.where(F.col(copies) > 0), F.col("doc_id").eqNullSafe(F.col(mixed_id)))
+    kept = [c for c in docs.columns if c.lower() != "copy"]
+    return joined.select(*kept, F.explode(F.sequence(F.lit(1), F.col(copies).cast("int"))).alias("copy"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

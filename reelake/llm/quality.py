@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from reelake.llm.common import read_table
+from reelake.llm.common import free_name, read_table
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_doubled_words")
 SYMBOLS = b"#*$%&|<>"
@@ -144,9 +144,7 @@ def rule_ablation(ledger: DataFrame, policy: str = DEFAULT_POLICY, name: str = "
 
 def keep_good_documents(docs: DataFrame, policy: str = DEFAULT_POLICY) -> DataFrame:
     """The rows of `docs` that pass a policy, with their columns unchanged."""
-    name = "_ledger"
-    while name in docs.columns:
-        name += "_"
+    name = free_name(docs, "_ledger")
     ledger = rule_ledger(docs, name=name)
     return ledger.where(passes(F.col(name)["failures"], POLICIES[policy])).select(*docs.columns)
 
