@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelake.llm.common import read_table, written
+from reelake.llm.common import free_name, read_table, written
 from reelake.llm.mixing import repeat_documents
 from reelake.llm.near_duplicates import drop_near_duplicates
 from reelake.llm.phrase_index import drop_contaminated
@@ -33,9 +33,10 @@ def cut_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
     A document of which nothing is left goes.
     """
-    x = cut_repeated_passages(docs, name="_cut")
-    text = F.col("_cut")["text"]
-    left = x.where((F.col("_cut")["n_removed"] == 0) | text.rlike(r"[^\x20\x09-\x0D]"))
+    name = free_name(docs, "_cut")
+    x = cut_repeated_passages(docs, name=name)
+    text = F.col(name)["text"]
+    left = x.where((F.col(name)["n_removed"] == 0) | text.rlike(r"[^\x20\x09-\x0D]"))
     new = {"text": text, "n_chars": F.char_length(text).cast("long")}
     return left.select(*[new[c].alias(c) if c in new else F.col(c) for c in docs.columns])
 
