@@ -205,6 +205,9 @@ def mixed_nodes(sets: DataFrame, trees: range) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.sum("size").alias("shingles"), F.min("component").alias("low"), F.max("component").alias("high")
     )
     mixed = nodes.where("low < high").select("node", "n", "shingles")
+    mixed = written(mixed, "nodes-of-several")
+    # Few rows lie in such nodes, and only those move to the join.
+    rows = rows_matching(rows, F.col("node"), mixed.select("node"))
     return rows.join(mixed, "node").select("node", "id", "component", "n", "shingles")
 
 
@@ -258,7 +261,7 @@ def large_node_links(large: DataFrame, docs: DataFrame, words_each: int, similar
     """
     percent = round(100 * similarity)
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary").alias("text"))
-    texts = texts.join(large.select("id").distinct(), "id", "left_semi")
+    texts = rows_matching(texts, F.col("id"), large.select("id"))
     blocks = F.ceil(F.col("shingles") / block_shingles).cast("int")
     own = F.pmod(F.xxhash64("id"), blocks).cast("int")
     rows = large.select("node", "id", "component", own.alias("side"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
