@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelake.session import written
 
-__all__ = ["WORD_PATTERN", "free_name", "in_test_fold", "labelled_sample", "most_frequent", "read_table", "written"]
+__all__ = ["WORD_PATTERN", "free_name", "in_test_fold", "labelled_sample", "limit_batches", "most_frequent", "read_table", "written"]
 
 # A word is a run of anything but the six ASCII white-space characters; `bytes.split()`
 # without arguments cuts at exactly the same characters.
@@ -19,6 +19,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def limit_batches(spark: SparkSession, rows: int = 1_000) -> None:
+    """Lets at most `rows` rows go to a Python worker at once, for this session from now on.
+
+    Documents take kilobytes each. Spark's default of 10,000 rows makes batches of a hundred
+    megabytes, which both sides hold several times over. A smaller limit of the session stays.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, str(rows))
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """`name`, with underscores added until no column of `df` has it, in any letter case."""
     taken = {c.lower() for c in df.columns}
