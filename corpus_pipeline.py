@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelake.llm.common import free_name, read_table, written
+from reelake.llm.common import free_name, limit_batches, read_table, written
 from reelake.llm.mixing import repeat_documents
 from reelake.llm.near_duplicates import drop_near_duplicates
 from reelake.llm.phrase_index import drop_contaminated
@@ -20,11 +20,13 @@ from reelake.llm.repeated_passages import cut_repeated_passages
 
 def drop_bad_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality policy."""
+    limit_batches(spark)
     return keep_good_documents(docs)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
+    limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -33,6 +35,7 @@ def cut_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
     A document of which nothing is left goes.
     """
+    limit_batches(spark)
     name = free_name(docs, "_cut")
     x = cut_repeated_passages(docs, name=name)
     text = F.col(name)["text"]
@@ -43,6 +46,7 @@ def cut_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
+    limit_batches(spark)
     return drop_contaminated(docs, read_table(spark, folder, "benchmark"))
 
 
