@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from reelake.llm.bitmaps import rows_matching
+from reelake.llm.bitmaps import rows_matching, split_by_keys
 from reelake.llm.common import read_table, written
 from reelake.llm.components import connected_components
 
@@ -364,10 +364,17 @@ def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     document, of which one row stays. Rows without a doc_id are compared with each other by
     their exact texts only.
     """
-    groups = written(near_duplicate_groups(docs, **settings).where("kept").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")), "kept-documents")
-    rows = lambda condition: docs.join(groups.where(condition).select(F.col("doc_id").alias("_kept_id")), docs["doc_id"] == F.col("_kept_id"), "left_semi")
+    groups = near_duplicate_groups(docs, **settings).where("doc_id IS NOT NULL").groupBy("doc_id")
+    groups = groups.agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("n")).where("NOT kept OR n > 1")
+    special = written(groups.select(F.col("doc_id").alias("_id"), "kept"), "documents-to-drop")
+    # Most documents stay; only texts that may go move to a join.
+    named = docs.where(docs["doc_id"].isNotNull())
+    perhaps, others = split_by_keys(named, named["doc_id"].cast("long"), special.select("_id"))
+    is_special = lambda x: x["doc_id"].cast("long") == F.col("_id")
+    once = perhaps.join(special.select("_id"), is_special(perhaps), "left_anti")
+    repeated = perhaps.join(special.where("kept").select("_id"), is_special(perhaps), "left_semi").dropDuplicates(["doc_id"])
     nameless = docs.where(docs["doc_id"].isNull()).dropDuplicates(["text"])
-    return rows("n = 1").unionByName(rows("n > 1").dropDuplicates(["doc_id"])).unionByName(nameless)
+    return others.unionByName(once).unionByName(repeated).unionByName(nameless)
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.builders import odd_documents
 
@@ -33,6 +35,13 @@ def test_each_decision_takes_effect(spark, tmp_path):
     mixed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in mixed} <= left[3] and len(mixed) > len(left[3])
 
+    # The mix, with its own column `copy` and one that steps use inside, can go through again.
+    again = corpus_pipeline.run(spark, str(tmp_path)).withColumn("_cut", F.lit("own"))
+    for _, stage in corpus_pipeline.STAGES:
+        again = stage(spark, again, str(tmp_path)).cache()
+    assert again.columns == ["doc_id", "text", "lang", "source", "n_chars", "_cut", "copy"]
+    assert {r.doc_id for r in again.collect()} <= left[3] and again.count() > 0
+
 
 def test_stages_take_odd_rows(spark, tmp_path):
     spark.createDataFrame([(None, None), (1, "never seen anywhere")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
