@@ -13,6 +13,7 @@ by difference covers, only positions 1 and 2 of each three are sampled:
 4. Adjacent entries with equal prefixes are repeats; within a run the smallest doc_id comes
    first and keeps its bytes.
 
+Of documents with equal texts only the first is sorted; the others lose all their strings to it.
 Positions that cannot repeat are left out before sorting. Of the hashes of all 20-byte strings
 in a 50-byte string the least is its mark. Equal strings have equal marks, so a string whose
 mark occurs in one document only has no equal in another.
@@ -29,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelake.llm.bitmaps import key_bitmap, may_hold
+from reelake.llm.bitmaps import key_bitmap, may_hold, split_by_keys
 from reelake.llm.common import read_table, written
 
 LENGTH = 50
@@ -136,11 +137,25 @@ def name_suffixes(suffixes: DataFrame) -> DataFrame:
     return laid_out.mapInArrow(number, "doc_id long, text_hash long, at long, name long, around binary")
 
 
-def repeated_strings(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, at): each 50-byte string that a smaller doc_id also holds."""
+def copied_documents(docs: DataFrame) -> DataFrame:
+    """(doc_id, text_hash) of the documents whose whole text, of 50 bytes or more, a smaller doc_id also has."""
+    long_enough = docs.where(f"doc_id IS NOT NULL AND octet_length(text) >= {LENGTH}")
+    rows = long_enough.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.md5(F.col("text").cast("binary")).alias("digest"))
+    rows = written(rows, "text-digests")
+    first = rows.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return rows.join(first, "digest").where("doc_id > first").select("doc_id", "text_hash").distinct()
+
+
+def repeated_strings(docs: DataFrame, copied: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, at): each 50-byte string that a smaller doc_id also holds.
+
+    `copied` has the documents to leave out, those of `copied_documents`.
+    """
     rows = docs.where(f"doc_id IS NOT NULL AND octet_length(text) >= {LENGTH}").select(
         F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary")
     )
+    perhaps, others = split_by_keys(rows, F.col("doc_id"), copied.select("doc_id"))
+    rows = others.unionByName(perhaps.join(copied, ["doc_id", "text_hash"], "left_anti").select(*others.columns))
     marks = written(repeated_marks(rows), "repeated-marks")
     named = written(name_suffixes(written(sampled_suffixes(rows, marks), "sampled-suffixes")), "named-suffixes")
 
@@ -184,9 +199,12 @@ def cut_repeated_strings(docs: DataFrame, name: str = "cut") -> DataFrame:
     """
 
     @F.pandas_udf("kept binary, n_removed long, n_spans long")
-    def cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, starts: pd.Series, whole: pd.Series) -> pd.DataFrame:
         out = []
-        for text, found in zip(texts, starts):
+        for text, found, is_copy in zip(texts, starts, whole):
+            if is_copy:
+                out.append((b"", len(text), 1))
+                continue
             if text is None or found is None:
                 out.append((text or b"", 0, 0))
                 continue
@@ -198,9 +216,13 @@ def cut_repeated_strings(docs: DataFrame, name: str = "cut") -> DataFrame:
             out.append((kept, int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())))
         return pd.DataFrame(out, columns=["kept", "n_removed", "n_spans"])
 
-    starts = repeated_strings(docs).groupBy("doc_id", "text_hash").agg(F.collect_list("at").alias("starts")).toDF("_id", "_hash", "_starts")
-    x = docs.join(starts, (docs["doc_id"] == starts["_id"]) & (F.xxhash64(docs["text"]) == starts["_hash"]), "left")
-    return x.select(*[docs[c] for c in docs.columns], cut(docs["text"].cast("binary"), F.col("_starts")).alias(name))
+    copied = written(copied_documents(docs), "copied-documents")
+    starts = repeated_strings(docs, copied).groupBy("doc_id", "text_hash").agg(F.collect_list("at").alias("starts"))
+    gone = starts.withColumn("whole", F.lit(False)).unionByName(copied.withColumn("whole", F.lit(True)), allowMissingColumns=True)
+    gone = gone.toDF("_id", "_hash", "_starts", "_whole")
+    x = docs.join(gone, (docs["doc_id"] == gone["_id"]) & (F.xxhash64(docs["text"]) == gone["_hash"]), "left")
+    is_copy = F.coalesce(gone["_whole"], F.lit(False))
+    return x.select(*[docs[c] for c in docs.columns], cut(docs["text"].cast("binary"), gone["_starts"], is_copy).alias(name))
 
 
 def document_suffix_duplicates(spark: SparkSession, folder: str) -> DataFrame:
