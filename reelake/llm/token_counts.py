@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelake.llm.common import read_table, written
+from reelake.llm.common import most_frequent, read_table, written
 
 FREQUENT_WORDS = 200_000
 MAX_TOKENS = 2048
@@ -68,7 +68,7 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, frequent_words: int = FRE
         return pd.Series([len(e) for e in found], dtype="int64")
 
     words = written(distinct_words(docs).withColumn("pieces", pieces("word")), "word-pieces")
-    top = words.orderBy(F.desc("n"), "word").limit(frequent_words).select("word", "pieces").toArrow()
+    top = most_frequent(words, frequent_words).select("word", "pieces").toArrow()
     known = dict(zip(top.column(0).to_pylist(), top.column(1).to_pylist()))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
