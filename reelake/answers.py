@@ -8,17 +8,20 @@ answer as a DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelake.session import checkpoint_dir, scratch_path, written
 
-from reelake.plans import affinity, audience, history, jobs, matching, trends
+from reelake.plans import affinity, audience, fans, history, jobs, matching, rings, search, sessions, strictness, trends
 from reelake.plans import questions as q
 from reelake.plans import reports as r
 from reelake.plans import warehouse as wh
 from reelake.plans.lake import AMAZON, NETFLIX, Lake, RawTables
 from reelake.plans.star import Star
+from reelake.sources.reviews import select_review_rows
 from reelake.sources.sync_script import product_sync_statements, write_sync_script
 
 RAW_TABLES = ("title_lines", "rating_lines", "review_rows", "product_dim_snapshot", "time_dim_snapshot")
@@ -409,6 +412,35 @@ def rating_bursts(spark: SparkSession, folder: str) -> DataFrame:
     return trends.rating_bursts(session_lake(spark, folder).ratings)
 
 
+def title_authority(spark: SparkSession, folder: str) -> DataFrame:
+    lake = session_lake(spark, folder)
+    return fans.title_authority(lake.movies, lake.ratings)
+
+
+def launch_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    lake = session_lake(spark, folder)
+    return fans.launch_catalog(lake.movies, lake.ratings)
+
+
+def reviewer_rings(spark: SparkSession, folder: str) -> DataFrame:
+    return rings.reviewer_rings(session_lake(spark, folder).ratings)
+
+
+def reviewer_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return sessions.reviewer_sessions(session_lake(spark, folder).ratings)
+
+
+def fair_product_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return strictness.fair_product_scores(session_lake(spark, folder).ratings)
+
+
+def review_search(spark: SparkSession, folder: str, questions: Sequence[str] = search.QUESTIONS) -> DataFrame:
+    """The ten best reviews for each question, from an index written to the scratch folder."""
+    lake, index = session_lake(spark, folder), scratch_path(spark, "review-index")
+    search.write_search_index(select_review_rows(lake.raw.review_rows, lake.fragments, keep_position=True), index)
+    return search.search_reviews(spark, index, questions)
+
+
 def link_catalogs(spark: SparkSession, folder: str) -> DataFrame:
     return matching.link_catalogs(session_lake(spark, folder).movies)
 

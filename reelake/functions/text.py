@@ -59,3 +59,13 @@ def normalized_title(c: Column | str) -> Column:
     t = F.regexp_replace(t, r"\([^)]*edition[^)]*\)", " ")
     t = F.btrim(F.regexp_replace(t, "[ \t]+", " "), F.lit(" "))
     return F.when(t != "", t)
+
+
+def words_of(*texts: Column | str) -> Column:
+    """The words of one or more texts as an array: runs of letters and combining marks in lower case.
+
+    Line breaks in markup count as blanks; NULL texts have no words.
+    """
+    joined = F.concat_ws("\n", *map(_col, texts))
+    found = F.regexp_extract_all(F.replace(joined, F.lit("<br />"), F.lit(" ")), F.lit(r"[\p{L}\p{M}]+"), F.lit(0))
+    return F.transform(found, F.lower)

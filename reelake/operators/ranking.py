@@ -15,10 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_k_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
-    """The first `k` rows of each group under `order`; `order` must be a total order for ties."""
+def top_k_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column], k: int, rank: str | None = None) -> DataFrame:
+    """The first `k` rows of each group under `order`; `order` must be a total order for ties.
+
+    `rank` names a column for the place of each row, from 1.
+    """
     w = Window.partitionBy(*groups).orderBy(*order)
-    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k).drop("_rank")
+    top = df.withColumn(rank or "_rank", F.row_number().over(w)).where(F.col(rank or "_rank") <= k)
+    return top if rank else top.drop("_rank")
 
 
 def repeatable_choice(

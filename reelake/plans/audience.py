@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelake.functions.text import digits_to_int
+from reelake.functions.text import digits_to_int, words_of
 
 
 def reviewer_retention(ratings: DataFrame) -> DataFrame:
@@ -39,10 +39,9 @@ def ratings_by_review_word(reviews: DataFrame) -> DataFrame:
     Words are runs of letters and combining marks in lower case. A review counts once for each
     of its words; reviews whose rating is no number are ignored.
     """
-    both = F.concat(F.coalesce("review_headline", F.lit("")), F.lit("\n"), F.coalesce("review_body", F.lit("")))
-    words = F.regexp_extract_all(F.replace(both, F.lit("<br />"), F.lit(" ")), F.lit(r"[\p{L}\p{M}]+"), F.lit(0))
+    words = words_of("review_headline", "review_body")
     rated = reviews.select(digits_to_int("star_rating").alias("stars"), words.alias("words")).where("stars IS NOT NULL")
-    each = rated.select("stars", F.explode(F.array_distinct(F.transform("words", F.lower))).alias("word"))
+    each = rated.select("stars", F.explode(F.array_distinct("words")).alias("word"))
     return each.groupBy("word").agg(
         F.count(F.lit(1)).alias("review_count"), F.count_if(F.col("stars") >= 4).alias("well_rated"), F.avg("stars").alias("avg_rating")
     )

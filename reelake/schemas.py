@@ -66,3 +66,8 @@ TIME_DIM = _s(
 )
 RATING_FACT = _s(("product_surrogate_key", L), ("time_surrogate_key", L), ("customer_id", L), ("star_rating", I))
 
+# Ratings by reviewer, day and product, and the sessions made from them.
+RATED_DAYS = _s(("company", S), ("customer_id", L), ("review_date", D), ("product_id", S), ("n", L))
+REVIEWER_SESSIONS = _s(
+    ("company", S), ("customer_id", L), ("session_start", D), ("session_end", D), ("rating_count", L), ("products_rated", L)
+)

@@ -54,12 +54,13 @@ def read_review_rows(
     return split_review_lines(lines, keep_position=True)
 
 
-def select_review_rows(rows: DataFrame, fragments: Sequence[str] = VIDEO_FRAGMENTS) -> DataFrame:
+def select_review_rows(rows: DataFrame, fragments: Sequence[str] = VIDEO_FRAGMENTS, keep_position: bool = False) -> DataFrame:
     """Review rows already split into columns, kept when their file_name holds a fragment.
 
-    The name test is a plain predicate on file_name, so it reaches the Parquet scan.
+    The name test is a plain predicate on file_name, so it reaches the Parquet scan. With
+    `keep_position`, file_name and line_no stay in front.
     """
     keep = F.lit(False)
     for frag in fragments:
         keep = keep | F.col("file_name").contains(frag)
-    return rows.where(keep).select(*REVIEW_COLUMNS)
+    return rows.where(keep).select(*(["file_name", "line_no"] if keep_position else []), *REVIEW_COLUMNS)

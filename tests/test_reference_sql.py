@@ -11,6 +11,8 @@ from reelake.plans import history as H
 from reelake.plans import lake as L
 from reelake.plans import questions as Q
 from reelake.plans import reports as R
+from reelake.plans import search as F
+from reelake.plans import sessions as S
 from reelake.plans import trends as T
 from reelake.plans import warehouse as W
 from reelake.plans.sqltext import compose
@@ -24,6 +26,8 @@ STAR = (L.LAKE_TABLES_SQL, W.STAR_TABLES_SQL)
 STAR_Q = (L.LAKE_TABLES_SQL, W.STAR_TABLES_SQL, Q.STAR_VIEWS_SQL)
 
 CASES = {
+    "reviewer_sessions": (A.reviewer_sessions, S.REVIEWER_SESSIONS_SQL, LAKE),
+    "review_search": (A.review_search, F.REVIEW_SEARCH_SQL, LAKE),
     "ingest_catalog_csv": (A.ingest_catalog_csv, L.INGEST_CATALOG_CSV_SQL, LAKE),
     "catalog_parse_rejects": (A.catalog_parse_rejects, L.CATALOG_PARSE_REJECTS_SQL, LAKE),
     "ingest_review_tsv": (A.ingest_review_tsv, L.INGEST_REVIEW_TSV_SQL, LAKE),
