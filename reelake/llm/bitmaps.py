@@ -7,22 +7,30 @@ never misses a key; rows that pass by chance are removed by the join that follow
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelake.llm.common import free_name, written
+
 BITS = 1 << 26
 _BLOCK = 1 << 15  # bits of one value of bitmap_construct_agg
 
 
+def _blocks(hashes: DataFrame) -> DataFrame:
+    """(block, bits): the bitmap of a table with one column of 64-bit hashes, in rows of four kilobytes."""
+    place = _place(F.col(hashes.columns[0]))
+    blocks = hashes.groupBy(F.bitmap_bucket_number(place).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    return blocks.where("block IS NOT NULL")
+
+
+def _place(hashes: Column) -> Column:
+    return F.pmod(hashes, F.lit(BITS)) + 1
+
+
 def key_bitmap(hashes: DataFrame) -> np.ndarray:
     """The bitmap of a table with one column of 64-bit hashes."""
-    place = F.pmod(F.col(hashes.columns[0]), F.lit(BITS)) + 1
-    blocks = hashes.groupBy(F.bitmap_bucket_number(place).alias("block")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
-    )
     out = np.zeros(BITS // 8, np.uint8)
-    for r in blocks.where("block IS NOT NULL").collect():
+    for r in _blocks(hashes).collect():
         at = (r.block - 1) * _BLOCK // 8
         out[at : at + _BLOCK // 8] = np.frombuffer(r.bits, np.uint8)
     return out
@@ -36,22 +44,19 @@ def may_hold(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 def rows_matching(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     """The rows whose key may occur in the one column of `keys`."""
-    return rows.where(_known(keys)(F.xxhash64(key)))
+    return split_by_keys(rows, key, keys)[0]
 
 
 def split_by_keys(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key may occur in the one column of `keys`, and all others."""
-    known = _known(keys)(F.xxhash64(key))
-    return rows.where(known), rows.where(~known)
-
-
-def _known(keys: DataFrame):
-    hashed = keys.select(F.xxhash64(F.col(keys.columns[0])))
-    shared = keys.sparkSession.sparkContext.broadcast(key_bitmap(hashed))
-
-    @F.pandas_udf("boolean")
-    def known(hashes: pd.Series) -> pd.Series:
-        return pd.Series(may_hold(shared.value, hashes.to_numpy()))
-
-    # Spark would otherwise test the other side of a later join on the same key as well.
-    return known.asNondeterministic()
+    """The rows whose key may occur in the one column of `keys`, and all others.
+
+    The bitmap is broadcast in blocks, eight megabytes in all, and read without Python workers.
+    """
+    block, bits = free_name(rows, "_block"), free_name(rows, "_bits")
+    blocks = written(_blocks(keys.select(F.xxhash64(F.col(keys.columns[0])))), "key-bitmap").toDF(block, bits)
+    place = _place(F.xxhash64(key))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring(F.col(bits), (F.shiftright(bit, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("long")
+    known = F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
+    marked = rows.join(F.broadcast(blocks), F.bitmap_bucket_number(place) == F.col(block), "left")
+    return marked.where(known).drop(block, bits), marked.where(~known).drop(block, bits)
