@@ -5,12 +5,14 @@
         --catalog-files '/landing/netflix/movie_titles*.csv' \
         --block-files '/landing/netflix/combined_data_*.txt' --review-files /landing/amazon/
     spark-submit -m reelake answer most_rated_titles --raw /data/raw --out /answers/most_rated
+    spark-submit -m reelake erase --raw /data/raw --requests /data/erasure_requests --out /lake/erased
     python -m reelake list
 
 `--raw` is a folder of raw line tables (title_lines, rating_lines, review_rows) and the
 stored dimension snapshots (product_dim_snapshot, time_dim_snapshot), as Parquet. With the
 three `--*-files` options the raw tables are read from the files instead, and `--raw` only
-needs to hold the snapshots.
+needs to hold the snapshots. `erase` writes every table without the customers in `--requests`, a
+Parquet table of company and customer_id.
 """
 
 from __future__ import annotations
@@ -23,10 +25,13 @@ from reelake import answers
 
 
 def _answer_names() -> list[str]:
+    """The functions that need no more than a session and a folder."""
     return sorted(
         n
         for n, f in inspect.getmembers(answers, inspect.isfunction)
-        if f.__module__ == answers.__name__ and not n.startswith("session_")
+        if f.__module__ == answers.__name__
+        and [p.name for p in inspect.signature(f).parameters.values() if p.default is p.empty] == ["spark", "folder"]
+        and not n.startswith(("session_", "_"))
     )
 
 
@@ -44,6 +49,10 @@ def main(argv: list[str] | None = None) -> int:
     a.add_argument("name", choices=_answer_names())
     a.add_argument("--raw", required=True)
     a.add_argument("--out", required=True)
+    e = sub.add_parser("erase", help="write every table without the customers of a list")
+    e.add_argument("--raw", required=True)
+    e.add_argument("--requests", required=True)
+    e.add_argument("--out", required=True)
     sub.add_parser("list", help="list the answers")
     args = p.parse_args(argv)
 
@@ -59,6 +68,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.cmd == "answer":
         getattr(answers, args.name)(spark, args.raw).write.mode("overwrite").parquet(args.out)
         return 0
+    if args.cmd == "erase":
+        answers.erase_customers(spark, args.raw, spark.read.parquet(args.requests), args.out).show(truncate=False)
+        return 0
 
     files = (args.catalog_files, args.block_files, args.review_files)
     if any(files):

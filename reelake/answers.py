@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelake.session import checkpoint_dir, scratch_path, written
 
-from reelake.plans import affinity, audience, fans, history, jobs, matching, rings, search, sessions, strictness, trends
+from reelake.plans import affinity, audience, erasure, fans, history, jobs, matching, rings, search, sessions, strictness, trends
 from reelake.plans import questions as q
 from reelake.plans import reports as r
 from reelake.plans import warehouse as wh
@@ -471,6 +471,25 @@ def product_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.version_counts(stored, versioned)
 
 
+def erase_customers(spark: SparkSession, folder: str, requests: DataFrame, out: str | None = None) -> DataFrame:
+    """Every table without the customers (company, customer_id) of `requests`, with a report of its rows.
+
+    The new tables are written to `out`, a new folder, or else to the scratch folder; those that were
+    read stay as they are.
+    """
+    star = session_star(spark, folder)
+    lake = star.lake
+    tables = [
+        erasure.raw_rating_lines(lake.raw.rating_lines),
+        erasure.raw_review_rows(lake.raw.review_rows, lake.fragments),
+        erasure.bronze_table("rating_netflix", written(lake.bronze_block_ratings, "bronze-ratings"), NETFLIX),
+        erasure.bronze_table("rating_amazon", lake.bronze_reviews, AMAZON),
+        erasure.silver_ratings(lake.ratings),
+        erasure.rating_facts(written(star.rating_fact, "rating-fact"), star.product_dim),
+    ]
+    return erasure.erase_customers(spark, tables, written(requests, "erasure-requests"), out or scratch_path(spark, "erased"))
+
+
 def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Every table built and written anew to the scratch folder, with a report of their rows."""
     return jobs.refresh_warehouse(
