@@ -1,22 +1,20 @@
-"""Exact removal of repeated byte strings with a distributed difference-cover suffix sort.
-
-All 50-byte strings are compared, at every byte of every text. As in suffix-array construction
-by difference covers, only positions 1 and 2 of each three are sampled:
-
-1. Sampled suffixes are sorted by their first three 8-byte words and numbered in that order.
-   The numbers are their names.
-2. The sort recurses on names: the names 24 bytes apart stand for 48 bytes, which is as deep as
-   50-byte strings need.
-3. The remaining suffixes are merged in. Any two positions have a sampled one at the same
-   short distance after them, 0, 1 or 2 bytes, so each suffix is ordered by the bytes before
-   its sampled successor, that successor's names, and the bytes after them.
-4. Adjacent entries with equal prefixes are repeats; within a run the smallest doc_id comes
-   first and keeps its bytes.
+"""Exact removal of repeated byte strings with a distributed sort of sampled suffixes.
+
+All 50-byte strings are compared, at every byte of every text, but few suffixes are sorted. As
+in suffix sorting by synchronizing sets, the sample follows the text itself:
+
+1. Of the hashes of all 20-byte strings in a 50-byte string the least is its mark, and the place
+   of the mark its anchor. Equal strings have equal marks, and anchors at the same distance from
+   their start. Neighbouring strings mostly share their anchor, so there is one for about every
+   16 bytes.
+2. Marks that occur in one document only are left out: their strings have no equal in another.
+3. The suffixes at the anchors are dealt to tasks by their mark and sorted there, and so are the
+   bytes before them, read backwards. Each string consists of up to 30 bytes before its anchor
+   and the beginning of the anchor's suffix. It equals another if both parts do, which the
+   lengths of common beginnings in the two orders tell.
+4. Among equal strings the smallest doc_id comes first and keeps its bytes.
 
 Of documents with equal texts only the first is sorted; the others lose all their strings to it.
-Positions that cannot repeat are left out before sorting. Of the hashes of all 20-byte strings
-in a 50-byte string the least is its mark. Equal strings have equal marks, so a string whose
-mark occurs in one document only has no equal in another.
 """
 
 from __future__ import annotations
@@ -26,7 +24,6 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,14 +31,19 @@ from reelake.llm.bitmaps import key_bitmap, may_hold, split_by_keys
 from reelake.llm.common import read_table, written
 
 LENGTH = 50
-NAMED = 24  # bytes under one name: three words of eight
+REACH = 31  # places of a 20-byte string in a 50-byte string
+_BEFORE = REACH - 1
 _BYTE_HASH = np.random.default_rng(3).integers(0, 1 << 63, 256, dtype=np.uint64)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _PIECE = 1 << 20
+_ROWS_AT_ONCE = 1 << 17
 
 
 def _marks(b: np.ndarray) -> np.ndarray:
-    """The mark of the 50-byte string at each start; `b` has 50 bytes at least."""
+    """The mark of the 50-byte string at each start; `b` has 50 bytes at least.
+
+    The lowest five bits are no part of the mark: they tell how far after the start it lies.
+    """
     power, h, width, short = _BASE, _BYTE_HASH[b], 1, None
     while width < 16:
         h = h[:-width] * power + h[width:]
@@ -49,17 +51,24 @@ def _marks(b: np.ndarray) -> np.ndarray:
         short = h if width == 4 else short
     h = h[:-4] * (_BASE * _BASE * _BASE * _BASE) + short[16:]  # 20 bytes
     h = (h ^ (h >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    h ^= h >> np.uint64(29)
-    for reach in (1, 2, 4, 8):
-        h = np.minimum(h[:-reach], h[reach:])
-    return np.minimum(h[:-15], h[15:])  # least of 31
+    h = (h ^ (h >> np.uint64(29))) & ~np.uint64(31)
+    for reach in (1, 2, 4, 8, 15):
+        h = np.minimum(h[:-reach], h[reach:] + np.uint64(reach))
+    return h  # least of 31, the first of equal ones
+
 
+def _anchors(text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """(marks, places, least, most) of a text's anchors, a piece of the text at a time.
 
-def _pieces(text: bytes) -> Iterator[tuple[int, np.ndarray]]:
-    """A text in pieces that together hold each 50-byte string once."""
+    The strings of an anchor start from `most` to `least` bytes before it.
+    """
     b = np.frombuffer(text, np.uint8)
     for at in range(0, len(b) - LENGTH + 1, _PIECE):
-        yield at, b[at : at + _PIECE + LENGTH - 1]
+        marks = _marks(b[at : at + _PIECE + LENGTH - 1])
+        places = np.arange(at, at + len(marks)) + (marks & np.uint64(31)).astype(np.int64)
+        first = np.flatnonzero(np.diff(places, prepend=-1))
+        last = np.append(first[1:], len(marks)) - 1
+        yield (marks[first] >> np.uint64(5)).view(np.int64), places[first], places[first] - at - last, places[first] - at - first
 
 
 def repeated_marks(rows: DataFrame) -> DataFrame:
@@ -67,74 +76,81 @@ def repeated_marks(rows: DataFrame) -> DataFrame:
 
     def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            found = []
             for text in batch.column(0):
-                found = [np.unique(_marks(b)) for _, b in _pieces(text.as_py())]
-                if found:
-                    yield pa.record_batch([pa.array(np.unique(np.concatenate(found)).view(np.int64))], ["mark"])
+                of_text = [marks for marks, *_ in _anchors(text.as_py())]
+                found.append(np.unique(np.concatenate(of_text)))
+            if found:
+                yield pa.record_batch([pa.array(np.concatenate(found))], ["mark"])
 
     counted = rows.select("text").mapInArrow(marks, "mark long").groupBy("mark").agg(F.count(F.lit(1)).alias("n"))
     return counted.where("n > 1").select("mark")
 
 
 def sampled_suffixes(rows: DataFrame, marks: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, at, words, around) at the sampled positions that comparisons need.
+    """The anchors whose mark may be one of `marks`, each with the bytes around it.
 
-    `words` holds the 24 bytes from `at` on; `around` the two bytes before `at` and the two that
-    follow 48 bytes after it, with a flag for each string that may repeat: at, at - 1, at - 2.
+    `around` holds the 30 bytes before the anchor and the 50 from it on, zeros beyond the text.
     """
     shared = rows.sparkSession.sparkContext.broadcast(key_bitmap(marks))
+    names = ["doc_id", "text_hash", "mark", "at", "least", "most", "around"]
+
+    def together(found: list[tuple]) -> pa.RecordBatch:
+        *numbers, around = map(np.concatenate, zip(*found))
+        ends = pa.py_buffer(np.arange(len(around) + 1, dtype=np.int32) * around.shape[1])
+        strings = pa.Array.from_buffers(pa.binary(), len(around), [None, ends, pa.py_buffer(around)])
+        return pa.record_batch([*map(pa.array, numbers), strings], names)
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, text in enumerate(batch.column(2)):
-                text = text.as_py()
-                starts = [at + np.flatnonzero(may_hold(shared.value, _marks(b))) for at, b in _pieces(text)]
-                starts = np.concatenate(starts) if starts else np.zeros(0, np.int64)
-                if not len(starts):
-                    continue
-                b = np.frombuffer(text + bytes(LENGTH), np.uint8)
-                wanted = np.zeros(len(b) + LENGTH, bool)
-                wanted[starts] = True
-                use = np.zeros(len(b) + LENGTH, bool)
-                for before in (0, 1, 2):
-                    use[starts + before] = True
-                    use[starts + before + NAMED] = True
-                at = np.flatnonzero(use[: len(text)])
-                at = at[at % 3 > 0]
-                words = np.lib.stride_tricks.sliding_window_view(b, NAMED)[at]
-                before = np.maximum(at[:, None] - [2, 1], 0)
-                flags = wanted[at] + 2 * (wanted[at - 1]) + 4 * (wanted[np.maximum(at - 2, 0)] & (at >= 2))
-                after = np.minimum(at[:, None] + [48, 49], len(b) - 1)
-                around = np.concatenate([b[before], b[after], flags.astype(np.uint8)[:, None]], axis=1)
-                same = pa.array(np.full(len(at), i))
-                binary = lambda a: pa.array(np.ascontiguousarray(a).view(f"V{a.shape[1]}").ravel().tolist(), pa.binary())
-                columns = [batch.column(0).take(same), batch.column(1).take(same), pa.array(at), binary(words), binary(around)]
-                yield pa.record_batch(columns, ["doc_id", "text_hash", "at", "words", "around"])
-
-    return rows.mapInArrow(sample, "doc_id long, text_hash long, at long, words binary, around binary")
-
-
-def name_suffixes(suffixes: DataFrame) -> DataFrame:
-    """`suffixes` with `name` in place of `words`: equal words, equal names, in the same order.
-
-    Rows are dealt to tasks by ranges of their words, so equal words never part; a name is the
-    task's number followed by a running number.
-    """
+            found, waiting = [], 0
+            for doc_id, text_hash, text in zip(*(batch.column(i).to_pylist() for i in range(3))):
+                windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(bytes(_BEFORE) + text + bytes(LENGTH), np.uint8), _BEFORE + LENGTH)
+                for anchors in _anchors(text):
+                    mark, at, least, most = (a[may_hold(shared.value, anchors[0])] for a in anchors)
+                    found.append((np.full(len(at), doc_id), np.full(len(at), text_hash), mark, at, least, most, windows[at]))
+                    waiting += len(at)
+                    if waiting > _ROWS_AT_ONCE:
+                        yield together(found)
+                        found, waiting = [], 0
+            if found:
+                yield together(found)
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, last = TaskContext.get().partitionId() << 40, None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            words = np.frombuffer(b"".join(batch.column(3).to_pylist()), f"V{NAMED}")
-            new = np.concatenate([[last is None or words[0].tobytes() != last], words[1:] != words[:-1]])
-            names = first + np.cumsum(new)
-            first, last = int(names[-1]), words[-1].tobytes()
-            yield pa.record_batch([*batch.columns[:3], pa.array(names), batch.column(4)], ["doc_id", "text_hash", "at", "name", "around"])
+    return rows.mapInArrow(sample, "doc_id long, text_hash long, mark long, at long, least long, most long, around binary")
 
-    parts = int(suffixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = suffixes.repartitionByRange(parts, "words").sortWithinPartitions("words")
-    return laid_out.mapInArrow(number, "doc_id long, text_hash long, at long, name long, around binary")
+
+def _sorted_strings(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of byte strings of one length, and how many leading bytes each shares with the one before."""
+    order = np.argsort(np.ascontiguousarray(strings).view(f"S{strings.shape[1]}").ravel())
+    differ = np.ones((len(strings), strings.shape[1] + 1), bool)
+    differ[1:, :-1] = strings[order[1:]] != strings[order[:-1]]
+    return order, differ.argmax(axis=1)
+
+
+def _names(order: np.ndarray, shared: np.ndarray, length: int) -> np.ndarray:
+    """Numbers for strings: equal for those that begin with the same `length` bytes."""
+    names = np.empty(len(order), np.int64)
+    names[order] = np.cumsum(shared < length)
+    return names
+
+
+def _compared(doc_ids: np.ndarray, least: np.ndarray, most: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each anchor: its strings that an anchor of another document before it has, and whether it has a new one.
+
+    Bit n of the first result stands for the string that starts n bytes before the anchor.
+    """
+    suffixes, before = _sorted_strings(around[:, _BEFORE:]), _sorted_strings(around[:, _BEFORE - 1 :: -1])
+    repeats, has_new = np.zeros(len(doc_ids), np.int64), np.zeros(len(doc_ids), bool)
+    for n in range(REACH):
+        rows = np.flatnonzero((least <= n) & (n <= most))
+        names = (_names(*suffixes, LENGTH - n) * (len(doc_ids) + 1) + _names(*before, n))[rows]
+        order = np.argsort(names, kind="stable")
+        rows, names = rows[order], names[order]
+        new = np.diff(names, prepend=-1) != 0
+        owners = doc_ids[rows[new]][np.cumsum(new) - 1]
+        repeats[rows] |= (doc_ids[rows] != owners).astype(np.int64) << n
+        has_new[rows[new]] = True
+    return repeats, has_new
 
 
 def copied_documents(docs: DataFrame) -> DataFrame:
@@ -147,7 +163,10 @@ def copied_documents(docs: DataFrame) -> DataFrame:
 
 
 def repeated_strings(docs: DataFrame, copied: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, at): each 50-byte string that a smaller doc_id also holds.
+    """(doc_id, text_hash, found): the 50-byte strings that a smaller doc_id also holds.
+
+    `found` is the place of an anchor, followed by 31 bits; bit n is set if the string that starts
+    n bytes before the anchor is such a one.
 
     `copied` has the documents to leave out, those of `copied_documents`.
     """
@@ -157,37 +176,32 @@ def repeated_strings(docs: DataFrame, copied: DataFrame) -> DataFrame:
     perhaps, others = split_by_keys(rows, F.col("doc_id"), copied.select("doc_id"))
     rows = others.unionByName(perhaps.join(copied, ["doc_id", "text_hash"], "left_anti").select(*others.columns))
     marks = written(repeated_marks(rows), "repeated-marks")
-    named = written(name_suffixes(written(sampled_suffixes(rows, marks), "sampled-suffixes")), "named-suffixes")
-
-    later = named.select("doc_id", "text_hash", (F.col("at") - NAMED).alias("at"), F.col("name").alias("name_after"))
-    x = named.join(later.distinct(), ["doc_id", "text_hash", "at"])
-    byte = lambda i: F.substring("around", i, 1)
-    flag = F.conv(F.hex(byte(5)), 16, 10).cast("int")
-    # The string at `at` ends two bytes after its names; those that start one or two bytes
-    # before take as many bytes from the front instead.
-    entries = [
-        F.struct(F.lit(back).alias("back"), F.concat(*ends).alias("ends"), (F.col("at") - back).alias("start"), (flag.bitwiseAND(F.lit(1 << back)) != 0).alias("wanted"))
-        for back, ends in enumerate([(byte(3), byte(4)), (byte(2), byte(3)), (byte(1), byte(2))])
-    ]
-    order = ["back", "name", "name_after", "ends"]
-    x = x.select("doc_id", "text_hash", "name", "name_after", F.inline(F.array(*entries))).where("wanted")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, owner = None, None
+        held, waiting = [], 0
+
+        def compared() -> pa.RecordBatch:
+            """Compares what is held and keeps the anchors that rows still to come may repeat."""
+            doc_ids, text_hashes, marks, at, least, most, around = columns = [np.concatenate(c) for c in zip(*held)]
+            repeats, has_new = _compared(doc_ids, least, most, around)
+            open_ones = has_new & (marks == marks[-1])
+            held[:] = [tuple(c[open_ones] for c in columns)]
+            out = repeats > 0
+            return pa.record_batch([pa.array(c[out]) for c in (doc_ids, text_hashes, at << REACH | repeats)], ["doc_id", "text_hash", "found"])
+
         for batch in batches:
-            keys = list(zip(*(batch.column(c).to_pylist() for c in order)))
-            keep = []
-            for i, (key, doc_id) in enumerate(zip(keys, batch.column("doc_id").to_pylist())):
-                if key != last:
-                    last, owner = key, doc_id
-                elif doc_id != owner:
-                    keep.append(i)
-            out = batch.take(pa.array(keep, pa.int64()))
-            yield pa.record_batch([out.column(c) for c in ("doc_id", "text_hash", "start")], ["doc_id", "text_hash", "at"])
+            if batch.num_rows:
+                around = np.frombuffer(b"".join(batch.column(6).to_pylist()), np.uint8).reshape(batch.num_rows, -1)
+                held.append((*(batch.column(i).to_numpy() for i in range(6)), around))
+                waiting += batch.num_rows
+            if waiting > _ROWS_AT_ONCE:
+                yield compared()
+                waiting = 0
+        if waiting:
+            yield compared()
 
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = written(x, "merged-suffixes").repartitionByRange(parts, *order).sortWithinPartitions(*order, "doc_id")
-    return laid_out.mapInArrow(compare, "doc_id long, text_hash long, at long").distinct()
+    laid_out = sampled_suffixes(rows, marks).repartition("mark").sortWithinPartitions("mark", "doc_id")
+    return laid_out.mapInArrow(compare, "doc_id long, text_hash long, found long")
 
 
 def cut_repeated_strings(docs: DataFrame, name: str = "cut") -> DataFrame:
@@ -208,16 +222,18 @@ def cut_repeated_strings(docs: DataFrame, name: str = "cut") -> DataFrame:
             if text is None or found is None:
                 out.append((text or b"", 0, 0))
                 continue
+            anchor, back = np.nonzero(np.asarray(found)[:, None] >> np.arange(REACH) & 1)
+            at = (np.asarray(found) >> REACH)[anchor] - back
             edge = np.zeros(len(text) + 1, np.int64)
-            np.add.at(edge, found, 1)
-            np.add.at(edge, np.asarray(found) + LENGTH, -1)
+            np.add.at(edge, at, 1)
+            np.add.at(edge, at + LENGTH, -1)
             gone = np.cumsum(edge[:-1]) > 0
             kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
             out.append((kept, int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) == 1).sum())))
         return pd.DataFrame(out, columns=["kept", "n_removed", "n_spans"])
 
     copied = written(copied_documents(docs), "copied-documents")
-    starts = repeated_strings(docs, copied).groupBy("doc_id", "text_hash").agg(F.collect_list("at").alias("starts"))
+    starts = repeated_strings(docs, copied).groupBy("doc_id", "text_hash").agg(F.collect_list("found").alias("starts"))
     gone = starts.withColumn("whole", F.lit(False)).unionByName(copied.withColumn("whole", F.lit(True)), allowMissingColumns=True)
     gone = gone.toDF("_id", "_hash", "_starts", "_whole")
     x = docs.join(gone, (docs["doc_id"] == gone["_id"]) & (F.xxhash64(docs["text"]) == gone["_hash"]), "left")

@@ -46,3 +46,20 @@ def test_odd_rows(spark):
     rows = S.cut_repeated_strings(docs).collect()
     assert len(rows) == 15 and all(r.cut.kept == (r.text or "").encode() for r in rows)
     assert S.cut_repeated_strings(no_documents(spark)).count() == 0
+
+
+def test_few_suffixes_are_sorted(spark):
+    rng = random.Random(5)
+    text = "".join(rng.choice("abcdefgh ") for _ in range(40_000))  # made up for the test
+    rows = documents(spark, [text, text[7:] + "."]).selectExpr("doc_id", "xxhash64(text) AS text_hash", "CAST(text AS BINARY) AS text")
+    suffixes = S.sampled_suffixes(rows, S.repeated_marks(rows))
+    assert 0 < suffixes.count() < 2 * len(text) / 12
+
+
+def test_a_common_string_in_more_rows_than_are_compared_at_once(spark, monkeypatch):
+    monkeypatch.setattr(S, "_ROWS_AT_ONCE", 3)
+    common = "a line that many of the documents made up for this test have in common. "
+    texts = [f"{i} {common}{i % 3} and one of three endings, each of some length too" for i in range(40)]
+    rows = S.cut_repeated_strings(documents(spark, texts)).collect()
+    found = {r.doc_id: (len(r.text.encode()), r.cut.n_removed, r.cut.n_spans, hashlib.sha256(r.cut.kept).hexdigest()) for r in rows}
+    assert found == by_brute_force(enumerate(texts))
