@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from reelake.sources.blocks import block_ratings, block_rejects, tag_block_lines
 from tests.builders import line_table
@@ -86,3 +87,10 @@ def test_property_any_files_any_chunking(spark, files, chunk):
     expected = brute_force(files)
     assert parse(spark, files, chunk) == expected
     assert parse(spark, files, chunk) == expected
+
+
+def test_lines_stay_spread_over_the_tasks(spark):
+    lines = line_table(spark, {"a.txt": ["1:"] + [f"{i},3,2005-01-01" for i in range(4_000)]})
+    tagged = tag_block_lines(lines, chunk_lines=50)
+    parts = tagged.groupBy(F.spark_partition_id()).count().collect()
+    assert len(parts) > 4 and max(r["count"] for r in parts) < 2_000
