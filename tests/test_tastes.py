@@ -141,3 +141,9 @@ def test_search_by_hand(spark, scratch):
     score = lambda n, f, length: math.log(1 + (5 - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * length / mean)
     expected = [("boring SLOW slow", 1, 0, score(1, 2, 4) + score(3, 1, 4)), ("boring SLOW slow", 2, 2, score(3, 1, 1))]
     assert [(r.question, r.result_rank, r.line_no, r.score) for r in found] == [(*e[:3], pytest.approx(e[3], abs=1e-6)) for e in expected]
+
+
+def test_a_turn_of_rings_moves_each_part_once(spark):
+    parts = spark.range(100).selectExpr("'X' AS company", "id % 7 AS customer_id", "id % 5 AS occasion", "9 AS level")
+    plan = rings._lowered(parts, ["occasion"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
