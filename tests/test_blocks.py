@@ -94,3 +94,9 @@ def test_lines_stay_spread_over_the_tasks(spark):
     tagged = tag_block_lines(lines, chunk_lines=50)
     parts = tagged.groupBy(F.spark_partition_id()).count().collect()
     assert len(parts) > 4 and max(r["count"] for r in parts) < 2_000
+
+
+def test_lines_find_their_header_without_being_sorted(spark):
+    plan = tag_block_lines(line_table(spark, FILES))._jdf.queryExecution().executedPlan().toString()
+    joins = [step for step in plan.splitlines() if "Join" in step and "_chunk" in step]
+    assert len(joins) == 1 and "ShuffledHashJoin" in joins[0]
