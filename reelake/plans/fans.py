@@ -6,7 +6,7 @@ taste group, and each step works on the groups, which are far fewer than the rat
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelake.session import written
@@ -39,16 +39,27 @@ def title_authority(movies: DataFrame, ratings: DataFrame, rounds: int = 10) ->
 
     All titles start alike. In each round a customer gets the weights of the titles they like,
     and a title those of its fans. Only the weights of titles pass from round to round, as a table.
+    Titles are numbered first, so that a round moves numbers alone, twice: to the titles' weights
+    and to the tastes that sum them.
     """
     groups = written(taste_groups(title_fans(movies, ratings)).withColumn("taste", F.monotonically_increasing_id()), "taste-groups")
     likes = groups.select("taste", "customers", "company", F.explode("titles").alias("title"))
-    weights = written(likes.groupBy("company", "title").agg(F.sum("customers").alias("fans"), F.lit(1.0).alias("weight")), "title-weights")
+    titles = likes.groupBy("company", "title").agg(F.sum("customers").alias("fans")).withColumn("number", F.monotonically_increasing_id())
+    titles = written(titles, "liked-titles")
+    likes = written(likes.join(titles, ["company", "title"]).select("taste", "customers", "number"), "likes")
+    weights = titles.select("number", F.lit(1.0).alias("weight"))
     for _ in range(rounds):
-        tastes = likes.join(weights, ["company", "title"]).groupBy("taste").agg(F.sum("weight").alias("weight"))
-        summed = likes.join(tastes, "taste").groupBy("company", "title")
-        weights = written(summed.agg(F.sum("customers").alias("fans"), F.sum(F.col("customers") * F.col("weight")).alias("weight")), "title-weights")
-    total = weights.groupBy("company").agg(F.sum("weight").alias("total"))
-    return weights.join(total, "company").select("company", "title", "fans", (F.col("weight") / F.col("total")).alias("authority"))
+        weights = written(_next_weights(likes, weights), "title-weights")
+    weighed = titles.join(weights, "number")
+    total = weighed.groupBy("company").agg(F.sum("weight").alias("total"))
+    return weighed.join(total, "company").select("company", "title", "fans", (F.col("weight") / F.col("total")).alias("authority"))
+
+
+def _next_weights(likes: DataFrame, weights: DataFrame) -> DataFrame:
+    """(number, weight) of each title after one more round."""
+    taste = F.sum("weight").over(Window.partitionBy("taste"))
+    summed = likes.join(weights, "number").select("number", (F.col("customers") * taste).alias("weight"))
+    return summed.groupBy("number").agg(F.sum("weight").alias("weight"))
 
 
 def launch_catalog(movies: DataFrame, ratings: DataFrame, size: int = 50) -> DataFrame:

@@ -147,3 +147,11 @@ def test_a_turn_of_rings_moves_each_part_once(spark):
     parts = spark.range(100).selectExpr("'X' AS company", "id % 7 AS customer_id", "id % 5 AS occasion", "9 AS level")
     plan = rings._lowered(parts, ["occasion"])._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_a_round_of_authority_moves_numbers_alone(spark):
+    likes = spark.range(100).selectExpr("id % 9 AS taste", "2L AS customers", "id % 7 AS number")
+    weights = spark.range(7).selectExpr("id AS number", "1.0D AS weight")
+    step = fans._next_weights(likes, weights)
+    assert step._jdf.queryExecution().executedPlan().toString().count("Join") == 1
+    assert sum(r.weight for r in step.collect()) == sum(2 * n * n for n in (12, *[11] * 8))
