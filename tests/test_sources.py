@@ -7,7 +7,9 @@ import os
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from reelake.sources.blocks import delivery_folder
 from reelake.sources.catalog import catalog_rejects, parse_catalog
 from reelake.sources.lines import read_text_lines
 from reelake.sources.reviews import read_review_files
@@ -110,3 +112,9 @@ def test_property_catalog_matches_line_by_line_reading(spark, lines):
     got = sorted((tuple(r) for r in parse_catalog(df).collect()), key=str)
     rej = sorted(tuple(r) for r in catalog_rejects(df).collect())
     assert (got, rej) == _catalog_brute_force(lines)
+
+
+def test_delivery_folder_is_cut_without_a_pattern_search(spark):
+    path = F.lit("file:///in/week%201+2/ratings.txt")
+    assert spark.range(1).select(delivery_folder(path)).first()[0] == "week 1+2"
+    assert "regexp" not in str(delivery_folder(F.col("path")))
