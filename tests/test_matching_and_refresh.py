@@ -7,7 +7,7 @@ import re
 
 from reelake.plans.jobs import refresh_warehouse
 from reelake.plans.lake import AMAZON, NETFLIX, RawTables
-from reelake.plans.matching import link_catalogs
+from reelake.plans.matching import link_catalogs, title_matches
 
 # Invented titles: tags, case, typing errors, sequels, accents, short titles and empty forms.
 FILMS = [
@@ -83,3 +83,9 @@ def test_refresh_of_empty_tables(spark, sf_odd, scratch):
     ).collect()
     assert len(report) == 9
     assert {r.table_name: r.row_count for r in report}["rating_fact"] == 0
+
+
+def test_spellings_stay_spread_over_the_tasks(spark):
+    films = spark.range(400).selectExpr("concat('a film of the year ', id) AS plain")
+    plan = title_matches(films, films)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") >= 2
