@@ -1,8 +1,9 @@
 """A search index over review texts, and ranked answers from it.
 
-The index is two tables. `postings` has one row per review and word, in the order of the words, so
-a question reads only the parts of the files that hold its words; a common word spreads over many
-tasks, when writing and when reading. `totals` has one row: the number of reviews and their words.
+The index is three tables. `reviews` has each review with its words. `postings` has one row per
+review and word, each file in the order of its words, so a question reads only the parts of the
+files that hold its words; a common word spreads over many files. `totals` has one row: the number
+of reviews and their mean length.
 """
 
 from __future__ import annotations
@@ -16,21 +17,28 @@ from reelake.functions.text import words_of
 from reelake.operators.ranking import top_k_per_group
 
 QUESTIONS = ("slow and boring", "grainy dark picture", "funny classic")
+WORD_PARTS = 64
 
 
 def write_search_index(reviews: DataFrame, path: str) -> None:
     """Writes the index of `reviews` (with file_name and line_no) to the new folder `path`.
 
-    Headline and body are searched. Repeated reviews are reviews of their own.
+    Headline and body are searched. Repeated reviews are reviews of their own. Texts are split into
+    words once; the postings carry a review's number alone.
     """
-    texts = reviews.select("file_name", "line_no", "review_id", "product_id", F.array_sort(words_of("review_headline", "review_body")).alias("words"))
+    spark = reviews.sparkSession
+    words = F.sort_array(words_of("review_headline", "review_body")).alias("words")
+    texts = reviews.select(F.monotonically_increasing_id().alias("review"), "file_name", "line_no", "review_id", "product_id", words)
+    texts.write.parquet(f"{path}/reviews")
+    texts = spark.read.schema(texts.schema).parquet(f"{path}/reviews")
     # Equal words are neighbours now: a word occurs from its first place up to that of the next one.
     places = F.expr("filter(sequence(1, size(words)), i -> i = 1 OR words[i - 1] <> words[i - 2])")
     counted = F.expr("transform(places, (at, n) -> struct(words[at - 1] AS word, coalesce(get(places, n + 1), size(words) + 1) - at AS times))")
-    held = texts.where("size(words) > 0").withColumn("places", places).withColumn("review", F.monotonically_increasing_id())
-    postings = held.select("review", "file_name", "line_no", "review_id", "product_id", F.size("words").alias("length"), F.inline(counted))
-    order = ["word", "review"]
-    postings.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(f"{path}/postings")
+    held = texts.where("size(words) > 0").withColumn("places", places)
+    postings = held.select("review", F.size("words").alias("length"), F.inline(counted))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = postings.repartition(tasks, "word", F.pmod("review", F.lit(WORD_PARTS)))
+    dealt.sortWithinPartitions("word", "review").write.parquet(f"{path}/postings")
     texts.agg(F.count(F.lit(1)).alias("reviews"), F.avg(F.size("words")).alias("mean_length")).write.parquet(f"{path}/totals")
 
 
@@ -49,8 +57,8 @@ def search_reviews(spark: SparkSession, index: str, questions: Sequence[str] = Q
     x = postings.join(asked.join(holding, "word"), "word")
     rarity = F.log(1 + (totals.reviews - F.col("holding") + 0.5) / (F.col("holding") + 0.5))
     weight = 2.2 * F.col("times") / (F.col("times") + 0.3 + 0.9 * F.col("length") / (totals.mean_length or 1.0))
-    review = ["review", "file_name", "line_no", "review_id", "product_id"]
-    scored = x.groupBy("question", *review).agg(F.round(F.sum(rarity * weight), 6).alias("score"))
+    scored = x.groupBy("question", "review").agg(F.round(F.sum(rarity * weight), 6).alias("score"))
+    scored = scored.join(spark.read.parquet(f"{index}/reviews").drop("words"), "review")
     order = [F.desc("score"), F.col("file_name"), F.col("line_no"), F.col("review")]
     return top_k_per_group(scored, ["question"], order, k, rank="result_rank").select(
         "question", "result_rank", "file_name", "line_no", "review_id", "product_id", "score"

@@ -155,3 +155,11 @@ def test_a_round_of_authority_moves_numbers_alone(spark):
     step = fans._next_weights(likes, weights)
     assert step._jdf.queryExecution().executedPlan().toString().count("Join") == 1
     assert sum(r.weight for r in step.collect()) == sum(2 * n * n for n in (12, *[11] * 8))
+
+
+def test_postings_carry_the_number_of_a_review_alone(spark, scratch):
+    reviews = spark.createDataFrame([("f", 1, "R", "p", "slow", "Slow film")], "file_name string, line_no long, review_id string, product_id string, review_headline string, review_body string")
+    search.write_search_index(reviews, f"{scratch}/index")
+    postings = spark.read.parquet(f"{scratch}/index/postings")
+    assert sorted(map(tuple, postings.select("word", "times", "length").collect())) == [("film", 1, 3), ("slow", 2, 3)]
+    assert set(postings.columns) == {"review", "word", "times", "length"}
