@@ -27,12 +27,14 @@ from reelake.sources.blocks import (
     block_ratings,
     block_rejects,
     delivery_folder,
+    parsed_lines,
     tag_block_lines,
 )
 from reelake.sources.catalog import catalog_rejects, parse_catalog
 from reelake.sources.lines import read_text_lines
 from reelake.sources.reviews import select_review_rows
 from reelake.session import written
+from reelake.schemas import BRONZE_BLOCK_RATINGS
 from reelake.sources.sinks import new_version_path, write_parquet
 
 
@@ -48,13 +50,16 @@ def ingest_block_ratings(
     """Flatten block rating lines into bronze ratings sorted by product id; write rejects.
 
     The sort key extends past product_id so range partitioning can split a product that owns
-    a large share of all ratings over several output files. The tagged lines are written to
-    shared storage first, so the files are parsed once.
+    a large share of all ratings over several output files. The parsed lines are written to
+    shared storage first, so the files are parsed once; only rejected ones keep their text. Lines
+    of text files are written too, as numbering them takes a pass of its own.
     """
-    tagged = written(tag_block_lines(written(lines, "numbered-lines"), chunk_lines), "tagged-lines")
-    ratings = block_ratings(tagged).orderBy("product_id", "customer_id", "review_date", "star_rating")
-    write_parquet(ratings, bronze_path)
-    write_parquet(block_rejects(tagged), rejects_path)
+    if "file_path" in lines.columns:
+        lines = written(lines, "numbered-lines")
+    parsed = written(parsed_lines(tag_block_lines(lines, chunk_lines)), "parsed-lines")
+    ratings = parsed.where("reason IS NULL").select(*BRONZE_BLOCK_RATINGS.names)
+    write_parquet(ratings.orderBy("product_id", "customer_id", "review_date", "star_rating"), bronze_path)
+    write_parquet(parsed.where("reason IS NOT NULL").select("file_name", "line_no", "line", "reason"), rejects_path)
 
 
 def ingest_rating_files(

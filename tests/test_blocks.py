@@ -6,7 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from reelake.sources.blocks import block_ratings, block_rejects, tag_block_lines
+from reelake.sources.blocks import block_ratings, block_rejects, parsed_lines, tag_block_lines
 from tests.builders import line_table
 
 BLANKS = " \t\r\n"
@@ -100,3 +100,13 @@ def test_lines_find_their_header_without_being_sorted(spark):
     plan = tag_block_lines(line_table(spark, FILES))._jdf.queryExecution().executedPlan().toString()
     joins = [step for step in plan.splitlines() if "Join" in step and "_chunk" in step]
     assert len(joins) == 1 and "ShuffledHashJoin" in joins[0]
+
+
+def test_parsed_lines_keep_the_text_of_rejected_lines_alone(spark):
+    lines = line_table(spark, {"a.txt": ["7,1,2005-01-01", "1:", " 8 ,3,2005-01-02", "9,3"]})
+    found = {tuple(r) for r in parsed_lines(tag_block_lines(lines)).collect()}
+    assert found == {
+        (None, None, None, None, "a.txt", 1, "7,1,2005-01-01", "orphan"),
+        ("1", "8", "3", "2005-01-02", None, None, None, None),
+        ("1", None, None, None, "a.txt", 4, "9,3", "field_count"),
+    }
