@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelake.plans.lake import RawTables, conform_movies, conform_ratings
+from reelake.plans.lake import RawTables, conform_movies, conform_ratings, write_by_company
 from reelake.plans.warehouse import (
     build_calendar,
     load_rating_fact,
@@ -96,8 +96,8 @@ def build_silver(
     rd = spark.read.parquet
     catalog, blocks, reviews = rd(bronze_catalog_path), rd(bronze_block_path), rd(bronze_reviews_path)
     write_parquet(conform_movies(catalog, reviews), movies_path)
-    parts = ["company"] if partition_ratings_by_company else []
-    write_parquet(conform_ratings(blocks, reviews), ratings_path, partition_by=parts)
+    write = write_by_company if partition_ratings_by_company else write_parquet
+    write(conform_ratings(blocks, reviews), ratings_path)
 
 
 @dataclass

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import collections
+import os
+
+from pyspark.sql import DataFrameWriter
 
 from reelake.plans import jobs
-from reelake.plans.lake import Lake
+from reelake.plans.lake import Lake, RawTables
 from reelake.plans.star import Star
 from reelake.schemas import REVIEW_COLUMNS
+from tests.builders import GOLDEN_BLOCKS, GOLDEN_REVIEWS, GOLDEN_TITLES, line_table, review_table
 
 
 def bag(df, cols=None):
@@ -51,3 +55,13 @@ def test_jobs_end_to_end(spark, sf_small, scratch):
 
     jobs.load_star(spark, movies, ratings, first.product_dim, first.time_dim, out, fact_mode="append")
     assert rd(f"{out}/rating_fact").count() == 2 * fact_rows
+
+
+def test_ratings_are_stored_by_company_without_being_sorted(spark, scratch, monkeypatch):
+    raw = RawTables(line_table(spark, {"t.csv": GOLDEN_TITLES}), line_table(spark, {"b.txt": GOLDEN_BLOCKS}), review_table(spark, GOLDEN_REVIEWS))
+    sorted_by = []
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda writer, *columns: sorted_by.append(columns) or writer)
+    stored = Lake(raw, materialize_root=scratch).ratings
+    assert not sorted_by
+    assert {"company=Amazon", "company=Netflix"} <= set(os.listdir(f"{scratch}/ratings"))
+    assert bag(stored) == bag(Lake(raw).ratings)
