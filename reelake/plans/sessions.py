@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelake.schemas import RATED_DAYS, REVIEWER_SESSIONS
-from reelake.session import written
 from reelake.streaming.sinks import read_batches, write_batch
 
 PAUSE_DAYS = 30
+ROWS_PER_TASK = 250_000
 _REVIEWER = ["company", "customer_id"]
 
 
@@ -27,15 +27,14 @@ def sessions_of(days: DataFrame, pause_days: int = PAUSE_DAYS) -> DataFrame:
     """The sessions of `rated_days` rows: rating days at most `pause_days` apart belong together.
 
     Each session has its first and last day, its ratings with repeats and its distinct products.
-    Only distinct days are put in order, so a busy reviewer is as short as the calendar.
+    A reviewer's days are dealt to one task and put in order there once; sessions and their
+    products are then found where the days lie, without another shuffle.
     """
     in_order = Window.partitionBy(*_REVIEWER).orderBy("review_date")
     pause = F.date_diff("review_date", F.lag("review_date").over(in_order))
     opens = F.when(pause.isNull() | (pause > pause_days), F.col("review_date"))
-    starts = days.select(*_REVIEWER, "review_date").distinct().withColumn("opens", opens)
-    starts = starts.select(*_REVIEWER, "review_date", F.last("opens", ignorenulls=True).over(in_order).alias("session_start"))
-    products = days.join(starts, [*_REVIEWER, "review_date"]).groupBy(*_REVIEWER, "session_start", "product_id")
-    products = products.agg(F.max("review_date").alias("last"), F.sum("n").alias("n"))
+    started = days.withColumn("opens", opens).withColumn("session_start", F.last("opens", ignorenulls=True).over(in_order))
+    products = started.groupBy(*_REVIEWER, "session_start", "product_id").agg(F.max("review_date").alias("last"), F.sum("n").alias("n"))
     return products.groupBy(*_REVIEWER, "session_start").agg(
         F.max("last").alias("session_end"), F.sum("n").alias("rating_count"), F.count("product_id").alias("products_rated")
     ).select(*REVIEWER_SESSIONS.names)
@@ -53,16 +52,20 @@ def start_reviewer_sessions(
 
     Each micro-batch stores its ratings by day and then works out anew the sessions of the
     reviewers it holds. So a late rating can lengthen a session or join two, whatever its age.
-    A batch that is replayed after a stop replaces what it wrote before.
+    A batch that is replayed after a stop replaces what it wrote before. The number of tasks grows
+    with the stored days, so that none needs more memory as they add up.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         write_batch(rated_days(batch), f"{root}/days", batch_id)
-        days = read_batches(spark, f"{root}/days", RATED_DAYS, keep_batch_id=True)
+        days = read_batches(spark, f"{root}/days", RATED_DAYS, keep_batch_id=True).where(F.col("batch_id") <= batch_id)
         touched = days.where(F.col("batch_id") == batch_id).select(*_REVIEWER).distinct()
-        so_far = days.where(F.col("batch_id") <= batch_id).join(touched, _REVIEWER, "left_semi")
-        write_batch(sessions_of(written(so_far, "days-of-reviewers"), pause_days), f"{root}/sessions", batch_id)
+        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), days.count() // ROWS_PER_TASK + 1)
+        # Reviewers are distinct, so this keeps each day once. A semi join would move ahead of the
+        # repartition, which adaptive execution could then join to a few large tasks.
+        so_far = days.repartition(tasks, *_REVIEWER).join(touched.hint("shuffle_hash"), _REVIEWER)
+        write_batch(sessions_of(so_far, pause_days), f"{root}/sessions", batch_id)
 
     stream = ratings.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     stream = stream.trigger(availableNow=True) if available_now else stream.trigger(processingTime="30 seconds")

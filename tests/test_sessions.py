@@ -2,8 +2,8 @@
 
 import datetime as dt
 
-from reelake.plans.sessions import current_sessions, reviewer_sessions, start_reviewer_sessions
-from reelake.schemas import RATINGS
+from reelake.plans.sessions import current_sessions, reviewer_sessions, sessions_of, start_reviewer_sessions
+from reelake.schemas import RATED_DAYS, RATINGS
 from reelake.streaming.jobs import rating_stream
 
 
@@ -32,3 +32,9 @@ def test_late_files_join_sessions_after_a_restart(spark, scratch):
         spark.createDataFrame(rows, RATINGS).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
         start_reviewer_sessions(rating_stream(spark, f"{scratch}/landing", max_files=1), f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
     assert sorted(map(tuple, current_sessions(spark, f"{scratch}/out").collect())) == EXPECTED
+
+
+def test_days_of_a_reviewer_are_shuffled_once(spark):
+    days = spark.createDataFrame([("X", 1, day(0), "p", 1)], RATED_DAYS)
+    plan = sessions_of(days)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
